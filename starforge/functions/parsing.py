@@ -24,6 +24,7 @@ WHOLE_NUMERAL = r"^([+-]?[0-9]+)(\.0+)?$"
 # besides the year) and yyyy-MM-dd HH:mm:ss.
 US_TIMESTAMP = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_SHAPE = "(" + US_TIMESTAMP + ")|(" + ISO_TIMESTAMP + ")"
 
 
 def _col(c: Column | str) -> Column:
@@ -60,23 +61,13 @@ def parse_whole_number(c: Column | str) -> Column:
 def parse_wallclock(c: Column | str) -> Column:
     """Invoice-time text to ``timestamp_ntz``: the wall-clock time, with no zone involved.
 
-    Impossible dates or times (month 0, February 30, hour 25, minute 61) are null.
+    One shape check, one rewrite of the US layout into year-month-day order and one
+    ``try_cast``, which validates the calendar: impossible dates or times (month 0,
+    February 30, hour 25, minute 61, second 60) are null.
     """
     c = _col(c)
-    us = c.rlike(US_TIMESTAMP)
-    iso = c.rlike(ISO_TIMESTAMP)
-    parts = F.split(c, "[/ :-]")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    year = F.when(us, part(3)).otherwise(part(1))
-    month = F.when(us, part(1)).otherwise(part(2))
-    day = F.when(us, part(2)).otherwise(part(3))
-    second = F.coalesce(part(6), F.lit(0))
-    built = F.try_make_timestamp_ntz(year, month, day, part(4), part(5), second)
-    # make_timestamp rolls second 60 into the next minute; the landing rule rejects it.
-    return F.when((us | iso) & (second < 60), built)
+    year_first = F.regexp_replace(c, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ", "$3-$1-$2 ")
+    return F.when(c.rlike(TIMESTAMP_SHAPE), year_first.try_cast("timestamp_ntz"))
 
 
 def wallclock_to_timestamp(c: Column | str) -> Column:

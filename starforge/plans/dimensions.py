@@ -17,7 +17,7 @@ from starforge.functions.calendar import calendar_columns, day_part
 from starforge.operators.dedup import keep_last
 from starforge.operators.keys import Numbered, rank_small, sequence_rows
 from starforge.plans.staging import ORDER_COLUMNS
-from starforge.session import materialize
+from starforge.session import materialize_counted
 
 DIM_DATE_COLUMNS = ("date_key", "sale_date", "year", "quarter", "month", "month_name", "iso_week", "day", "day_name")
 DIM_TIME_COLUMNS = ("time_key", "hour", "minute", "day_part")
@@ -26,8 +26,8 @@ DIM_CUSTOMER_COLUMNS = ("customer_key", "customer_id", "customer_type", "country
 
 
 def _small(df: DataFrame, label: str) -> Numbered:
-    stored = materialize(df, label)
-    return Numbered(stored, stored.count())
+    stored, rows = materialize_counted(df, label)
+    return Numbered(stored, rows)
 
 
 def dim_date(enriched: DataFrame) -> Numbered:

@@ -11,6 +11,7 @@ from starforge.operators.keys import Numbered
 from starforge.plans import dimensions
 from starforge.plans.enrich import enrich_lines
 from starforge.plans.fact import fact_sales
+from starforge.session import materialize, spread
 
 
 @dataclass
@@ -33,10 +34,11 @@ class Star:
 def build_star(landing: DataFrame, regions: DataFrame | None = None, config: StarConfig = DEFAULT_CONFIG) -> Star:
     """Stage and enrich the landing lines, then build four dimensions and the fact.
 
-    The enriched lines are not materialised: each builder re-reads only the landing
-    columns it needs (column pruning), which is cheaper than writing a full copy.
+    The landing text is parsed once: the enriched lines are written below the checkpoint
+    folder and the five builders read that copy (with column pruning) instead of each
+    re-parsing the landing table.
     """
-    enriched = enrich_lines(landing, regions, config)
+    enriched = materialize(enrich_lines(spread(landing), regions, config), "enriched_lines")
     d_date = dimensions.dim_date(enriched)
     d_time = dimensions.dim_time(enriched, config)
     d_product = dimensions.dim_product(enriched, config)

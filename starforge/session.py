@@ -9,7 +9,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.starforge.warehouse.dir"
 BROADCAST_ROWS_CONF = "spark.starforge.broadcast.maxRows"
@@ -22,20 +23,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
 
     Intermediate tables that cut lineage are written below it, so on a cluster it must be
-    storage every executor can reach.
+    storage every executor can reach. When the session names none, a folder below the
+    session's warehouse folder (``spark.sql.warehouse.dir``) is used and set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a folder on shared storage "
-        "(or call SparkContext.setCheckpointDir) before running star jobs."
-    )
+    if not configured:
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_starforge_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -55,6 +54,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, observed during the write."""
+    obs = Observation()
+    path = scratch_path(df.sparkSession, label)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+
+    A small input can arrive as one or two splits (one Parquet row group each); spreading
+    it first lets the CPU-heavy parsing use every core. Large inputs are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     """Largest row count of a lookup side that jobs will broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
