@@ -19,7 +19,11 @@ from starforge.plans.star import build_star
 from starforge.plans.tables import StarTables
 from starforge.session import default_warehouse
 from starforge.sources import warehouse
+from starforge.sources import extract, landing_files
+from starforge.sources.csv_files import csv_file_records
 from starforge.sources.landing_table import read_country_regions, read_invoice_lines, table_path
+from starforge.sources.workbooks import workbook_file_records
+from starforge.sources.workbooks import workbook_sheets as _workbook_sheets
 
 
 def landing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,3 +312,56 @@ def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_products_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_products_per_region(published_star(spark, source_dir))
 
+
+
+# ---- landed files -----------------------------------------------------------------------
+
+BINARY_FILES_SCHEMA = "path string, modificationTime timestamp_ntz, length bigint, content binary"
+
+
+def csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.schema(BINARY_FILES_SCHEMA).parquet(table_path(source_dir, "landing_files"))
+
+
+def workbook_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.schema(BINARY_FILES_SCHEMA).parquet(table_path(source_dir, "workbook_files"))
+
+
+def load_landing_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.load_landing_csv(csv_files(spark, source_dir))
+
+
+def load_landing_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.load_landing_workbooks(workbook_files(spark, source_dir))
+
+
+def extract_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extract.extract_landing(workbook_files(spark, source_dir), csv_files(spark, source_dir))
+
+
+def landing_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing_files.header_fields(csv_file_records(csv_files(spark, source_dir)))
+
+
+def check_landing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    csv = landing_files.column_check(csv_file_records(csv_files(spark, source_dir)))
+    books = landing_files.column_check(workbook_file_records(workbook_files(spark, source_dir)))
+    return csv.unionByName(books)
+
+
+def workbook_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _workbook_sheets(workbook_files(spark, source_dir))
+
+
+def build_sales_star_from_files(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                                config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The full job from landed files: workbooks (else CSV exports) to a published star and
+    its validation results; returns the manifest. Fails, writing nothing, without files."""
+    target = warehouse_dir or default_warehouse(spark, source_dir.rstrip("/") + "#files")
+    rows = extract.extract_landing(workbook_files(spark, source_dir), csv_files(spark, source_dir))
+    star = build_star(landing_files.as_invoice_lines(rows), regions(spark, source_dir), config)
+    manifest = warehouse.publish_tables(star.tables(), target, "files:" + source_dir)
+    stored = warehouse.open_warehouse(spark, target)
+    counts = {r["table_name"]: r["row_count"] for r in manifest.collect()}
+    warehouse.write_table(quality.run_checks(spark, StarTables(stored, counts)), f"{target}/_validation")
+    return manifest
