@@ -24,6 +24,7 @@ from starforge.sources.csv_files import csv_file_records
 from starforge.sources.landing_table import read_country_regions, read_invoice_lines, table_path
 from starforge.sources.workbooks import workbook_file_records
 from starforge.sources.workbooks import workbook_sheets as _workbook_sheets
+from starforge.streaming.incremental import refresh_until_current
 
 
 def landing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,3 +366,13 @@ def build_sales_star_from_files(spark: SparkSession, source_dir: str, warehouse_
     counts = {r["table_name"]: r["row_count"] for r in manifest.collect()}
     warehouse.write_table(quality.run_checks(spark, StarTables(stored, counts)), f"{target}/_validation")
     return manifest
+
+
+# ---- incremental refresh ----------------------------------------------------------------
+
+def incremental_star_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                             runs: int = 3, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Bring the incrementally refreshed star up to date with everything landed, in ``runs``
+    runs (resuming from the last committed run); returns the final manifest."""
+    target = warehouse_dir or default_warehouse(spark, source_dir.rstrip("/") + "#incremental")
+    return refresh_until_current(spark, landing(spark, source_dir), regions(spark, source_dir), target, runs, config)

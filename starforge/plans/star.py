@@ -39,6 +39,11 @@ def build_star(landing: DataFrame, regions: DataFrame | None = None, config: Sta
     re-parsing the landing table.
     """
     enriched = materialize(enrich_lines(spread(landing), regions, config), "enriched_lines")
+    return build_star_from_enriched(enriched, config)
+
+
+def build_star_from_enriched(enriched: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> Star:
+    """The four dimensions and the fact from already enriched lines."""
     d_date = dimensions.dim_date(enriched)
     d_time = dimensions.dim_time(enriched, config)
     d_product = dimensions.dim_product(enriched, config)
