@@ -7,16 +7,21 @@ rounded half-up to two places once, at the end; counts are lines, repeats includ
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.config import DEFAULT_CONFIG, StarConfig
 from starforge.functions.retail import money
-from starforge.plans.rollup import Dim, count_rows, largest, rollup, smallest, total
+from starforge.plans.rollup import Dim, count_rows, rollup, total
 from starforge.plans.tables import StarTables
 
-CANCELLED = F.col("is_cancelled") == 1
-ORDINARY = F.col("is_cancelled") == 0
+
+def cancelled() -> Column:
+    return F.col("is_cancelled") == 1
+
+
+def ordinary() -> Column:
+    return F.col("is_cancelled") == 0
 
 
 def _dim(star: StarTables, name: str, key: str, *cols: str) -> Dim:
@@ -56,7 +61,7 @@ def sales_by_day_part(star: StarTables) -> DataFrame:
 
 def top_products(star: StarTables, limit: int = 10) -> DataFrame:
     """Products with the highest revenue from ordinary lines."""
-    fact = star["fact_sales"].where(ORDINARY)
+    fact = star["fact_sales"].where(ordinary())
     out = rollup(fact, [_dim(star, "dim_product", "product_key", "stock_code", "description")],
                  ["stock_code", "description"], [count_rows(), total("revenue", "gross_amount")])
     return (out.select("stock_code", "description", "line_count", money("revenue").alias("revenue"))
@@ -66,8 +71,8 @@ def top_products(star: StarTables, limit: int = 10) -> DataFrame:
 def monthly_sales(star: StarTables) -> DataFrame:
     """Per calendar month: lines, cancelled lines, ordinary revenue, cancelled and net value."""
     out = rollup(star["fact_sales"], [_dim(star, "dim_date", "date_key", "year", "month")], ["year", "month"], [
-        count_rows(), count_rows("cancelled_lines", CANCELLED),
-        total("gross_revenue", "gross_amount", ORDINARY), total("cancelled_amount", "gross_amount", CANCELLED),
+        count_rows(), count_rows("cancelled_lines", cancelled()),
+        total("gross_revenue", "gross_amount", ordinary()), total("cancelled_amount", "gross_amount", cancelled()),
         total("net_amount", "gross_amount"),
     ])
     return out.select("year", "month", "line_count", "cancelled_lines", money("gross_revenue").alias("gross_revenue"),
@@ -127,7 +132,7 @@ def sales_by_weekday_day_part(star: StarTables) -> DataFrame:
             .orderBy("day_name", "day_part"))
 
 
-def _per_customer(star: StarTables, fact: DataFrame, **measures) -> DataFrame:
+def _per_customer(fact: DataFrame, **measures: Column) -> DataFrame:
     return fact.groupBy("customer_key").agg(*[c.alias(n) for n, c in measures.items()])
 
 
@@ -135,11 +140,11 @@ def customer_summary(star: StarTables) -> DataFrame:
     """Per customer (the unknown member included): lines, invoices, revenue, cancellations,
     first and last sale dates."""
     per_key = _per_customer(
-        star, star["fact_sales"],
+        star["fact_sales"],
         line_count=F.count(F.lit(1)),
         invoice_count=F.count_distinct("invoice_no"),
-        cancelled_lines=F.count_if(CANCELLED),
-        revenue=F.sum(F.when(ORDINARY, F.col("gross_amount"))),
+        cancelled_lines=F.count_if(cancelled()),
+        revenue=F.sum(F.when(ordinary(), F.col("gross_amount"))),
         # date keys follow date order, so the extreme keys are the extreme dates.
         first_key=F.min("date_key"),
         last_key=F.max("date_key"),
@@ -161,7 +166,7 @@ def customer_summary(star: StarTables) -> DataFrame:
 
 def top_customers(star: StarTables, limit: int = 10, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
     """Registered customers with the highest revenue from ordinary lines."""
-    out = rollup(star["fact_sales"].where(ORDINARY),
+    out = rollup(star["fact_sales"].where(ordinary()),
                  [_dim(star, "dim_customer", "customer_key", "customer_id", "country", "region")],
                  ["customer_id", "country", "region"], [count_rows(), total("revenue", "gross_amount")])
     return (out.where(F.col("customer_id") != config.unknown_customer_id)
@@ -173,8 +178,8 @@ def product_cancellations(star: StarTables) -> DataFrame:
     """Per product: lines sold, lines cancelled, the value cancelled and the cancelled share."""
     out = rollup(star["fact_sales"], [_dim(star, "dim_product", "product_key", "stock_code", "description")],
                  ["stock_code", "description"],
-                 [count_rows(), count_rows("cancelled_lines", CANCELLED),
-                  total("cancelled_amount", "gross_amount", CANCELLED)])
+                 [count_rows(), count_rows("cancelled_lines", cancelled()),
+                  total("cancelled_amount", "gross_amount", cancelled())])
     return out.select(
         "stock_code", "description", "line_count", "cancelled_lines",
         money("cancelled_amount").alias("cancelled_amount"),
@@ -184,9 +189,9 @@ def product_cancellations(star: StarTables) -> DataFrame:
 
 def customer_type_summary(star: StarTables) -> DataFrame:
     """Registered against unknown customers: customers, lines, cancellations, ordinary revenue."""
-    per_key = _per_customer(star, star["fact_sales"], line_count=F.count(F.lit(1)),
-                            cancelled_lines=F.count_if(CANCELLED),
-                            revenue=F.sum(F.when(ORDINARY, F.col("gross_amount"))))
+    per_key = _per_customer(star["fact_sales"], line_count=F.count(F.lit(1)),
+                            cancelled_lines=F.count_if(cancelled()),
+                            revenue=F.sum(F.when(ordinary(), F.col("gross_amount"))))
     joined = star["dim_customer"].select("customer_key", "customer_type").join(per_key, "customer_key", "inner")
     return (joined.groupBy("customer_type").agg(
         F.count(F.lit(1)).alias("customers"),
@@ -198,7 +203,7 @@ def customer_type_summary(star: StarTables) -> DataFrame:
 
 def top_products_by_quantity(star: StarTables, limit: int = 10) -> DataFrame:
     """Products with the most units sold on ordinary lines."""
-    out = rollup(star["fact_sales"].where(ORDINARY),
+    out = rollup(star["fact_sales"].where(ordinary()),
                  [_dim(star, "dim_product", "product_key", "stock_code", "description")],
                  ["stock_code", "description"],
                  [total("units", "quantity"), count_rows(), total("revenue", "gross_amount")])
@@ -209,7 +214,7 @@ def top_products_by_quantity(star: StarTables, limit: int = 10) -> DataFrame:
 
 def sales_by_country(star: StarTables) -> DataFrame:
     """Per customer country as the customer dimension records it (null is one group)."""
-    per_key = _per_customer(star, star["fact_sales"], line_count=F.count(F.lit(1)),
+    per_key = _per_customer(star["fact_sales"], line_count=F.count(F.lit(1)),
                             revenue=F.sum("gross_amount"))
     joined = star["dim_customer"].select("customer_key", "country", "region").join(per_key, "customer_key", "inner")
     return (joined.groupBy("country").agg(
@@ -222,7 +227,7 @@ def sales_by_country(star: StarTables) -> DataFrame:
 
 def top_products_per_region(star: StarTables, per_region: int = 3) -> DataFrame:
     """For each customer region, its products with the highest revenue from ordinary lines."""
-    out = rollup(star["fact_sales"].where(ORDINARY),
+    out = rollup(star["fact_sales"].where(ordinary()),
                  [_dim(star, "dim_customer", "customer_key", "region"),
                   _dim(star, "dim_product", "product_key", "stock_code")],
                  ["region", "stock_code"], [count_rows(), total("revenue", "gross_amount")])
