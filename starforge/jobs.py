@@ -17,7 +17,7 @@ from starforge.plans.enrich import enrich_lines as _enrich_lines
 from starforge.plans.enrich import region_table
 from starforge.plans.star import build_star
 from starforge.plans.tables import StarTables
-from starforge.session import default_warehouse
+from starforge.session import default_warehouse, spread
 from starforge.sources import warehouse
 from starforge.sources import extract, landing_files
 from starforge.sources.csv_files import csv_file_records
@@ -28,7 +28,8 @@ from starforge.streaming.incremental import refresh_until_current
 
 
 def landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_invoice_lines(spark, table_path(source_dir, "invoice_lines"))
+    """The landing invoice lines, spread over all cores when the table has few splits."""
+    return spread(read_invoice_lines(spark, table_path(source_dir, "invoice_lines")), "src_file", "src_line")
 
 
 def regions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,17 +54,38 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
 def publish(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
             config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build the star from the folder's landing tables and publish it; returns the manifest."""
+    return _build_and_publish(spark, source_dir, warehouse_dir, config)[0]
+
+
+def _build_and_publish(spark: SparkSession, source_dir: str, warehouse_dir: str | None,
+                       config: StarConfig) -> tuple[DataFrame, dict[str, int]]:
     target = warehouse_dir or default_warehouse(spark, source_dir)
+    _OPENED.pop((spark.sparkContext.applicationId, target), None)
     star = build_star(landing(spark, source_dir), regions(spark, source_dir), config)
-    return warehouse.publish_tables(star.tables(), target, source_fingerprint(spark, source_dir))
+    manifest = warehouse.publish_tables(star.tables(), target, source_fingerprint(spark, source_dir))
+    return manifest, star.line_counts
+
+
+# Stars already opened in this application, by warehouse folder: (source fingerprint, tables).
+_OPENED: dict[tuple[str, str], tuple[str, StarTables]] = {}
 
 
 def published_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                    config: StarConfig = DEFAULT_CONFIG) -> StarTables:
     """The stored star for ``source_dir``, (re)built first if missing or out of date."""
     target = warehouse_dir or default_warehouse(spark, source_dir)
-    if warehouse.manifest_source(spark, target) != source_fingerprint(spark, source_dir):
+    fingerprint = source_fingerprint(spark, source_dir)
+    key = (spark.sparkContext.applicationId, target)
+    if key in _OPENED and _OPENED[key][0] == fingerprint:
+        return _OPENED[key][1]
+    if warehouse.manifest_source(spark, target) != fingerprint:
         publish(spark, source_dir, target, config)
+    star = _open(spark, target)
+    _OPENED[key] = (fingerprint, star)
+    return star
+
+
+def _open(spark: SparkSession, target: str) -> StarTables:
     manifest = warehouse.read_manifest(spark, target).collect()
     return StarTables(warehouse.open_warehouse(spark, target), {r["table_name"]: r["row_count"] for r in manifest})
 
@@ -73,14 +95,13 @@ def published_star(spark: SparkSession, source_dir: str, warehouse_dir: str | No
 def build_sales_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                      config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
     """Full refresh: landing lines to a published star, then the validation suite on the
-    stored tables; returns the manifest (table_name, row_count)."""
+    stored tables; returns the manifest (table_name, row_count). The suite's outcomes and
+    the run's counters are stored beside the tables."""
     target = warehouse_dir or default_warehouse(spark, source_dir)
-    manifest = publish(spark, source_dir, target, config)
-    stored = published_star(spark, source_dir, target, config)
-    suite = quality.run_checks(spark, stored)
-    warehouse.write_table(suite, f"{target}/_validation")
-    metrics = quality.run_metrics(landing(spark, source_dir), stored, config)
-    warehouse.write_table(metrics, f"{target}/_run_metrics")
+    manifest, line_counts = _build_and_publish(spark, source_dir, target, config)
+    stored = _open(spark, target)
+    warehouse.write_table(quality.run_checks(spark, stored), f"{target}/_validation")
+    warehouse.write_table(quality.observed_run_metrics(spark, line_counts, stored), f"{target}/_run_metrics")
     return manifest
 
 
@@ -321,11 +342,13 @@ BINARY_FILES_SCHEMA = "path string, modificationTime timestamp_ntz, length bigin
 
 
 def csv_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.schema(BINARY_FILES_SCHEMA).parquet(table_path(source_dir, "landing_files"))
+    """Landed CSV exports, one row per file, spread so that files are parsed in parallel."""
+    return spread(spark.read.schema(BINARY_FILES_SCHEMA).parquet(table_path(source_dir, "landing_files")), "path")
 
 
 def workbook_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.schema(BINARY_FILES_SCHEMA).parquet(table_path(source_dir, "workbook_files"))
+    """Landed workbooks, one row per file, spread so that files are decoded in parallel."""
+    return spread(spark.read.schema(BINARY_FILES_SCHEMA).parquet(table_path(source_dir, "workbook_files")), "path")
 
 
 def load_landing_csv(spark: SparkSession, source_dir: str) -> DataFrame:

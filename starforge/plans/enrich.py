@@ -9,7 +9,7 @@ from starforge.config import DEFAULT_CONFIG, StarConfig
 from starforge.functions.calendar import clock_hour, clock_minute, sale_date
 from starforge.functions.retail import cancellation_flag, customer_type, fill_customer_id, gross_amount
 from starforge.operators.lookup import lookup
-from starforge.plans.staging import WALLCLOCK, stage_with_wallclock
+from starforge.plans.staging import WALLCLOCK, stage_with_wallclock, typed_lines
 
 ENRICHED_COLUMNS = (
     "src_file", "src_line", "invoice_no", "stock_code", "description", "quantity", "invoice_ts",
@@ -35,8 +35,12 @@ def with_region(df: DataFrame, regions: DataFrame, config: StarConfig = DEFAULT_
     return joined.withColumn("region", F.coalesce(F.col("_region"), F.lit(config.default_region))).drop("_region")
 
 
-def enrich_staged(staged: DataFrame, regions: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Derived columns over staged lines that still carry their wall-clock time."""
+def enrich_staged(staged: DataFrame, regions: DataFrame, config: StarConfig = DEFAULT_CONFIG,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Derived columns over staged lines that still carry their wall-clock time.
+
+    ``keep`` names further input columns to pass through after the enriched ones.
+    """
     cid = fill_customer_id(F.col("customer_id"), config.unknown_customer_id)
     derived = staged.withColumns({
         "sale_date": sale_date(WALLCLOCK),
@@ -48,7 +52,7 @@ def enrich_staged(staged: DataFrame, regions: DataFrame, config: StarConfig = DE
         "customer_type": customer_type(cid, config.unknown_customer_id, config.unknown_customer_type,
                                        config.registered_customer_type),
     })
-    return with_region(derived, regions, config).select(*ENRICHED_COLUMNS)
+    return with_region(derived, regions, config).select(*ENRICHED_COLUMNS, *keep)
 
 
 def enrich_lines(landing: DataFrame, regions: DataFrame | None = None, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -58,3 +62,15 @@ def enrich_lines(landing: DataFrame, regions: DataFrame | None = None, config: S
     """
     staged = stage_with_wallclock(landing, config)
     return enrich_staged(staged, region_table(landing.sparkSession, regions, config), config)
+
+
+def enrich_all_lines(landing: DataFrame, regions: DataFrame | None = None,
+                     config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Enriched columns for every landing line, undated ones kept with a null ``sale_date``.
+
+    Writing this once and filtering the stored copy on ``sale_date`` parses each line once;
+    filtering before the write would make the optimizer evaluate the time parser twice.
+    ``_id_missing`` marks lines whose customer id was filled with the unknown id.
+    """
+    typed = typed_lines(landing, config).withColumn("_id_missing", F.col("customer_id").isNull())
+    return enrich_staged(typed, region_table(landing.sparkSession, regions, config), config, keep=("_id_missing",))

@@ -186,6 +186,26 @@ def run_checks(spark: SparkSession, star: StarTables,
     return spark.createDataFrame(outcomes, SUITE_SCHEMA)
 
 
+METRIC_NAMES = (
+    ("landing", "rows", "landing_rows"), ("staging", "undated_dropped", "undated_lines"),
+    ("staging", "rows", "staged_lines"), ("enrich", "cancelled_lines", "cancelled_lines"),
+    ("enrich", "customer_ids_filled", "customer_ids_filled"),
+)
+
+
+def observed_run_metrics(spark: SparkSession, line_counts: dict[str, int], star: StarTables) -> DataFrame:
+    """The refresh's counters from the line counts observed while parsing, the stored
+    table sizes, and one small aggregate of the fact's null keys."""
+    lines = [(stage, metric, int(line_counts[key])) for stage, metric, key in METRIC_NAMES]
+    sizes = [(name, "rows", int(star.rows(name))) for name in STAR_TABLES]
+    head = spark.createDataFrame(lines + sizes, "stage string, metric string, value bigint")
+    nulls = null_foreign_keys(star).selectExpr(
+        "stack(4, 'null_date_key', null_date_key, 'null_time_key', null_time_key, "
+        "'null_product_key', null_product_key, 'null_customer_key', null_customer_key) AS (metric, value)"
+    ).select(F.lit("fact_sales").alias("stage"), "metric", F.col("value").cast("bigint").alias("value"))
+    return head.unionByName(nulls)
+
+
 def run_metrics(landing: DataFrame, star: StarTables, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
     """The refresh's counters as (stage, metric, value): one pass over the landing lines plus
     the star's table sizes and null keys."""

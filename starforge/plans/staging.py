@@ -67,13 +67,18 @@ def typed_columns(config: StarConfig = DEFAULT_CONFIG) -> dict[str, Column]:
     }
 
 
-def stage_with_wallclock(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Staged lines plus the zone-free wall-clock time they were parsed to."""
+def typed_lines(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every landing line typed, undated ones included (their wall-clock time is null)."""
     require_columns(landing, ORDER_COLUMNS + SOURCE_COLUMNS)
     typed = typed_columns(config)
     return landing.select(
         "src_file", "src_line", *[typed[c].alias(c) for c in STAGED_COLUMNS[2:]], typed[WALLCLOCK].alias(WALLCLOCK)
-    ).where(F.col(WALLCLOCK).isNotNull())
+    )
+
+
+def stage_with_wallclock(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Staged lines plus the zone-free wall-clock time they were parsed to."""
+    return typed_lines(landing, config).where(F.col(WALLCLOCK).isNotNull())
 
 
 def stage_lines(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:

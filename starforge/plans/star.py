@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from starforge.config import DEFAULT_CONFIG, STAR_TABLES, StarConfig
 from starforge.operators.keys import Numbered
 from starforge.plans import dimensions
-from starforge.plans.enrich import enrich_lines
+from starforge.plans.enrich import enrich_all_lines
 from starforge.plans.fact import fact_sales
 from starforge.session import materialize, spread
 
 
 @dataclass
 class Star:
-    """The four dimensions and the fact, each with its row count."""
+    """The four dimensions and the fact, each with its row count, and the line counters
+    observed while the landing lines were parsed."""
 
     dim_date: Numbered
     dim_time: Numbered
     dim_product: Numbered
     dim_customer: Numbered
     fact_sales: Numbered
+    line_counts: dict[str, int] = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name).df for name in STAR_TABLES}
@@ -36,10 +39,23 @@ def build_star(landing: DataFrame, regions: DataFrame | None = None, config: Sta
 
     The landing text is parsed once: the enriched lines are written below the checkpoint
     folder and the five builders read that copy (with column pruning) instead of each
-    re-parsing the landing table.
+    re-parsing the landing table. The run's line counters are observed during that write.
     """
-    enriched = materialize(enrich_lines(spread(landing), regions, config), "enriched_lines")
-    return build_star_from_enriched(enriched, config)
+    lines = enrich_all_lines(spread(landing, "src_file", "src_line"), regions, config)
+    dated = F.col("sale_date").isNotNull()
+    obs = Observation()
+    counted = lines.observe(
+        obs,
+        F.count(F.lit(1)).alias("landing_rows"),
+        F.count_if(~dated).alias("undated_lines"),
+        F.count_if(dated).alias("staged_lines"),
+        F.count_if(dated & (F.col("is_cancelled") == 1)).alias("cancelled_lines"),
+        F.count_if(dated & F.col("_id_missing")).alias("customer_ids_filled"),
+    ).drop("_id_missing")
+    stored = materialize(counted, "enriched_lines")
+    star = build_star_from_enriched(stored.where(F.col("sale_date").isNotNull()), config)
+    star.line_counts = {k: int(v) for k, v in obs.get.items()}
+    return star
 
 
 def build_star_from_enriched(enriched: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> Star:

@@ -62,14 +62,17 @@ def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over the default parallelism when it has fewer partitions.
 
     A small input can arrive as one or two splits (one Parquet row group each); spreading
-    it first lets the CPU-heavy parsing use every core. Large inputs are left as they are.
+    it first lets the CPU-heavy parsing use every core. Hash partitioning needs no sort
+    (unlike round-robin), and large inputs are left as they are.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:

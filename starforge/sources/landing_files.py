@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starforge.config import NULL_TOKENS, SOURCE_COLUMNS
 from starforge.functions.parsing import null_if_token
 from starforge.operators.keys import sequence_rows
+from starforge.session import materialize
 
 FILE_RECORDS_SCHEMA = (
     "path string, header array<string>, "
@@ -77,10 +78,13 @@ def landing_rows(file_records: DataFrame, tokens: Sequence[str] = NULL_TOKENS, *
     """Landing rows (path, record_no, src_seq, eight text fields) from the file-records layout.
 
     Fails the job when a file lacks a required column. ``src_seq`` is 1..N over all rows by
-    path, then record_no.
+    path, then record_no. The decoded records are written once below the checkpoint folder
+    first, so numbering (which samples its input) does not decode the files a second time.
     """
     names = trimmed_header(F.col("header"))
     checked = file_records.where(_require_columns(F.col("header"), F.col("path")))
+    if with_sequence:
+        checked = materialize(checked, "file_records")
     positions = checked.select(
         "path", "records", *[F.array_position(names, n).alias(f"_pos_{n}") for n in SOURCE_COLUMNS]
     )

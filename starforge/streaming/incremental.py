@@ -71,7 +71,7 @@ def refresh_star(spark: SparkSession, landing: DataFrame, regions: DataFrame | N
 
     run_id = uuid.uuid4().hex
     lines_root = f"{warehouse_dir}/_lines"
-    enrich_lines(spread(batch), regions, config).write.mode("overwrite").parquet(f"{lines_root}/run_id={run_id}")
+    enrich_lines(spread(batch, "src_file", "src_line"), regions, config).write.mode("overwrite").parquet(f"{lines_root}/run_id={run_id}")
     keep = [r["run_id"] for r in committed_runs(spark, warehouse_dir)] + [run_id]
     lines = spark.read.parquet(lines_root).where(F.col("run_id").isin(keep)).drop("run_id")
 
