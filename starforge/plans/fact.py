@@ -30,16 +30,28 @@ def fact_sales(
     dim_time: Numbered,
     dim_product: Numbered,
     dim_customer: Numbered,
+    *,
+    line_key: str | None = None,
+    lines: int | None = None,
 ) -> Numbered:
-    """Build the fact from enriched lines and the four numbered dimensions."""
-    lines = enriched.select(
-        "src_file", "src_line", "invoice_no", "sale_date", "hour", "minute", "stock_code",
-        "customer_id", "quantity", "unit_price", "gross_amount", "is_cancelled",
-    ).withColumn(_TIE, F.monotonically_increasing_id())
-    keyed = lookup(lines, dim_date.df.select("sale_date", "date_key"), "sale_date", rows=dim_date.rows)
+    """Build the fact from enriched lines and the four numbered dimensions.
+
+    When ``line_key`` names a column that already numbers the lines 1..N in source order
+    (``lines`` of them), it becomes the sale key and the fact is four lookups; otherwise the
+    lines are numbered here.
+    """
+    cols = ["src_file", "src_line", "invoice_no", "sale_date", "hour", "minute", "stock_code",
+            "customer_id", "quantity", "unit_price", "gross_amount", "is_cancelled"]
+    if line_key:
+        base = enriched.select(*cols, F.col(line_key).alias("sale_key"))
+    else:
+        base = enriched.select(*cols).withColumn(_TIE, F.monotonically_increasing_id())
+    keyed = lookup(base, dim_date.df.select("sale_date", "date_key"), "sale_date", rows=dim_date.rows)
     keyed = lookup(keyed, dim_time.df.select("hour", "minute", "time_key"), ["hour", "minute"], rows=dim_time.rows)
     keyed = lookup(keyed, dim_product.df.select("stock_code", "product_key"), "stock_code", rows=dim_product.rows)
     keyed = lookup(keyed, dim_customer.df.select("customer_id", "customer_key"), "customer_id",
                    rows=dim_customer.rows)
+    if line_key:
+        return Numbered(keyed.select(*FACT_COLUMNS), lines if lines is not None else keyed.count())
     numbered = sequence_rows(keyed, ["src_file", "src_line", _TIE], "sale_key", label="fact_sales")
     return Numbered(numbered.df.select(*FACT_COLUMNS), numbered.rows)

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.config import DEFAULT_CONFIG, STAR_TABLES, StarConfig
-from starforge.operators.keys import Numbered
+from starforge.operators.keys import Numbered, sequence_rows
 from starforge.plans import dimensions
 from starforge.plans.enrich import enrich_all_lines
 from starforge.plans.fact import fact_sales
-from starforge.session import materialize, spread
+from starforge.session import spread
 
 
 @dataclass
@@ -34,35 +34,49 @@ class Star:
         return {name: getattr(self, name).rows for name in STAR_TABLES}
 
 
+LINE_KEY = "_line_key"
+_TIE = "_tie"
+_UNDATED = "_undated"
+
+
 def build_star(landing: DataFrame, regions: DataFrame | None = None, config: StarConfig = DEFAULT_CONFIG) -> Star:
     """Stage and enrich the landing lines, then build four dimensions and the fact.
 
-    The landing text is parsed once: the enriched lines are written below the checkpoint
-    folder and the five builders read that copy (with column pruning) instead of each
-    re-parsing the landing table. The run's line counters are observed during that write.
+    The landing text is parsed once, and the lines are numbered in source order while they
+    are written below the checkpoint folder: range-partitioned on (undated last, src_file,
+    src_line, a tie-break taken at the scan), so dated lines get keys 1..S that become the
+    fact key. The five builders then read that copy with column pruning, and the fact needs
+    no second shuffle or write. The run's line counters are one small aggregate of the copy.
     """
-    lines = enrich_all_lines(spread(landing, "src_file", "src_line"), regions, config)
-    dated = F.col("sale_date").isNotNull()
-    obs = Observation()
-    counted = lines.observe(
-        obs,
+    lines = enrich_all_lines(spread(landing, "src_file", "src_line"), regions, config).withColumns({
+        # A nondeterministic column also keeps the optimizer from evaluating the parser twice.
+        _TIE: F.monotonically_increasing_id(),
+        _UNDATED: F.col("sale_date").isNull(),
+    })
+    numbered = sequence_rows(lines, [_UNDATED, "src_file", "src_line", _TIE], LINE_KEY, label="enriched_lines")
+    stats = numbered.df.agg(
         F.count(F.lit(1)).alias("landing_rows"),
-        F.count_if(~dated).alias("undated_lines"),
-        F.count_if(dated).alias("staged_lines"),
-        F.count_if(dated & (F.col("is_cancelled") == 1)).alias("cancelled_lines"),
-        F.count_if(dated & F.col("_id_missing")).alias("customer_ids_filled"),
-    ).drop("_id_missing")
-    stored = materialize(counted, "enriched_lines")
-    star = build_star_from_enriched(stored.where(F.col("sale_date").isNotNull()), config)
-    star.line_counts = {k: int(v) for k, v in obs.get.items()}
+        F.count_if(F.col(_UNDATED)).alias("undated_lines"),
+        F.count_if(~F.col(_UNDATED)).alias("staged_lines"),
+        F.count_if(~F.col(_UNDATED) & (F.col("is_cancelled") == 1)).alias("cancelled_lines"),
+        F.count_if(~F.col(_UNDATED) & F.col("_id_missing")).alias("customer_ids_filled"),
+    ).collect()[0].asDict()
+    enriched = numbered.df.where(~F.col(_UNDATED)).drop(_UNDATED, _TIE, "_id_missing")
+    star = build_star_from_enriched(enriched, config, line_key=LINE_KEY, lines=int(stats["staged_lines"]))
+    star.line_counts = {k: int(v) for k, v in stats.items()}
     return star
 
 
-def build_star_from_enriched(enriched: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> Star:
-    """The four dimensions and the fact from already enriched lines."""
+def build_star_from_enriched(enriched: DataFrame, config: StarConfig = DEFAULT_CONFIG, *,
+                             line_key: str | None = None, lines: int | None = None) -> Star:
+    """The four dimensions and the fact from already enriched lines.
+
+    ``line_key`` names a column already holding each line's 1..N position in source order
+    (with ``lines`` its count); without it the fact is numbered here.
+    """
     d_date = dimensions.dim_date(enriched)
     d_time = dimensions.dim_time(enriched, config)
     d_product = dimensions.dim_product(enriched, config)
     d_customer = dimensions.dim_customer(enriched)
-    fact = fact_sales(enriched, d_date, d_time, d_product, d_customer)
+    fact = fact_sales(enriched, d_date, d_time, d_product, d_customer, line_key=line_key, lines=lines)
     return Star(d_date, d_time, d_product, d_customer, fact)

@@ -67,13 +67,15 @@ HEADER = [("s", n) for n in ["InvoiceNo", " StockCode ", "Description", "Quantit
 
 
 def test_round_trip(spark):
+    # Made-up invoice lines: shared and inline strings, whole and fractional numbers, date
+    # serials (one before the 1900 leap-day gap), a text "date", an empty row and gaps.
     rows = [
         HEADER,
-        [("n", 536365), ("s", "85123A"), ("inline", "WHITE HANGING HEART"), ("n", 6), ("date", 40513.3534722222),
-         ("n", 2.55), ("n", 17850), ("s", "United Kingdom")],
-        [("s", "C536379"), ("n", 22633), None, ("n", -1), ("s", "not a date"), ("n", 0.1), None, ("s", "NA")],
+        [("n", 900001), ("s", "T100A"), ("inline", "BLUE TEST MUG"), ("n", 6), ("date", 40513.3534722222),
+         ("n", 2.55), ("n", 19001), ("s", "United Kingdom")],
+        [("s", "C900002"), ("n", 555), None, ("n", -1), ("s", "not a date"), ("n", 0.1), None, ("s", "NA")],
         [],
-        [("s", "536380"), ("s", "POST"), ("s", "POSTAGE"), ("n", 1.5), ("date", 60.5), ("n", 18), ("n", 12346.5),
+        [("s", "900003"), ("s", "POST"), ("s", "POSTAGE"), ("n", 1.5), ("date", 60.5), ("n", 18), ("n", 12346.5),
          ("s", "France")],
     ]
     book = make_workbook(rows)
@@ -84,13 +86,13 @@ def test_round_trip(spark):
     ], FILES_SCHEMA)
     got = [tuple(r) for r in load_landing_workbooks(files).orderBy("src_seq").collect()]
     assert got == [
-        ("file:/landing/xlsx/2010-12-01/a.xlsx", 1, 1, "536365", "85123A", "WHITE HANGING HEART", "6",
-         "2010-12-01 08:29:00", "2.55", "17850", "United Kingdom"),
-        ("file:/landing/xlsx/2010-12-01/a.xlsx", 2, 2, "C536379", "22633", None, "-1", "not a date", "0.1", None, None),
-        ("file:/landing/xlsx/2010-12-01/a.xlsx", 4, 3, "536380", "POST", "POSTAGE", "1.5", "1900-02-28 12:00:00",
+        ("file:/landing/xlsx/2010-12-01/a.xlsx", 1, 1, "900001", "T100A", "BLUE TEST MUG", "6",
+         "2010-12-01 08:29:00", "2.55", "19001", "United Kingdom"),
+        ("file:/landing/xlsx/2010-12-01/a.xlsx", 2, 2, "C900002", "555", None, "-1", "not a date", "0.1", None, None),
+        ("file:/landing/xlsx/2010-12-01/a.xlsx", 4, 3, "900003", "POST", "POSTAGE", "1.5", "1900-02-28 12:00:00",
          "18", "12346.5", "France"),
-        ("file:/landing/xlsx/2010-12-01/b.xlsx", 1, 4, "536365", "85123A", "WHITE HANGING HEART", "6",
-         "2014-12-02 08:29:00", "2.55", "17850", "United Kingdom"),
+        ("file:/landing/xlsx/2010-12-01/b.xlsx", 1, 4, "900001", "T100A", "BLUE TEST MUG", "6",
+         "2014-12-02 08:29:00", "2.55", "19001", "United Kingdom"),
     ]
     sheets = [tuple(r) for r in workbook_sheets(files).orderBy("path", "sheet_index").collect()]
     assert sheets == [
