@@ -174,6 +174,14 @@ def landing_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.landing_file_summary(landing(spark, source_dir))
 
 
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.late_arrivals(landing(spark, source_dir))
+
+
+def landing_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.landing_repeats(landing(spark, source_dir))
+
+
 def country_region_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return lines.country_region_lookup(staging.stage_lines(landing(spark, source_dir)),
                                        region_table(spark, regions(spark, source_dir)))

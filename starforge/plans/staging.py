@@ -189,3 +189,37 @@ def landing_file_summary(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG
         F.min(ts).alias("min_invoice_ts"),
         F.max(ts).alias("max_invoice_ts"),
     )
+
+
+def batch_date(src_file: Column) -> Column:
+    """The business day of a landed file, from its ``.../YYYY-MM-DD/...`` folder name."""
+    return F.try_to_date(F.regexp_extract(src_file, r"(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 2), "yyyy-MM-dd")
+
+
+def late_arrivals(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per landed file: its business day, how many dated lines carry an earlier invoice date,
+    the largest such lag in days, and how many days after its business day the file landed."""
+    typed = typed_columns(config)
+    day = batch_date(F.col("src_file"))
+    sale = F.to_date(typed[WALLCLOCK])
+    late = F.col("sale_date") < F.col("batch_date")
+    return landing.select("src_file", "landed_at", day.alias("batch_date"), sale.alias("sale_date")).groupBy(
+        "src_file", "batch_date").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.col("sale_date")).alias("dated_lines"),
+        F.count_if(late).alias("late_lines"),
+        F.max(F.when(late, F.datediff("batch_date", "sale_date"))).alias("max_lag_days"),
+        F.datediff(F.to_date(F.min("landed_at")), F.col("batch_date")).alias("landed_after_days"),
+    ).select("src_file", "batch_date", "landed_at", "dated_lines", "late_lines", "max_lag_days", "landed_after_days")
+
+
+def landing_repeats(landing: DataFrame) -> DataFrame:
+    """Per landed file: rows, distinct line numbers, rows that repeat an earlier copy, and
+    whether every line arrived at least twice (a file loaded twice)."""
+    per_line = landing.groupBy("src_file", "src_line").agg(F.count(F.lit(1)).alias("copies"))
+    return per_line.groupBy("src_file").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
+        (F.min("copies") >= 2).alias("loaded_twice"),
+    )

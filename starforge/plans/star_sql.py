@@ -169,6 +169,24 @@ SELECT src_file, min(landed_at) AS landed_at, count(*) AS rows, count(*) - count
 FROM parsed GROUP BY src_file
 """
 
+LATE_ARRIVALS_SQL = STAR_CTES + """
+SELECT src_file, batch_date, min(landed_at) AS landed_at, count(invoice_ts) AS dated_lines,
+       count(*) FILTER (WHERE CAST(invoice_ts AS DATE) < batch_date) AS late_lines,
+       max(CASE WHEN CAST(invoice_ts AS DATE) < batch_date
+                THEN CAST(date_diff('day', CAST(invoice_ts AS DATE), batch_date) AS INTEGER) END) AS max_lag_days,
+       CAST(date_diff('day', batch_date, CAST(min(landed_at) AS DATE)) AS INTEGER) AS landed_after_days
+FROM (SELECT *, TRY_CAST(regexp_extract(src_file, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS batch_date
+      FROM parsed)
+GROUP BY src_file, batch_date
+"""
+
+LANDING_REPEATS_SQL = """
+SELECT src_file, sum(copies) AS rows, count(*) AS distinct_lines, sum(copies) - count(*) AS repeated_rows,
+       min(copies) >= 2 AS loaded_twice
+FROM (SELECT src_file, src_line, count(*) AS copies FROM invoice_lines GROUP BY src_file, src_line)
+GROUP BY src_file
+"""
+
 COUNTRY_REGION_LOOKUP_SQL = STAR_CTES + """
 SELECT s.country, COALESCE(r.region, 'Otra Región') AS region, r.region IS NOT NULL AS mapped, s.line_count
 FROM (SELECT country, count(*) AS line_count FROM staged GROUP BY country) s

@@ -18,6 +18,8 @@ CASES = {
     "landing_null_profile": star_sql.LANDING_NULL_PROFILE_SQL,
     "landing_file_summary": star_sql.LANDING_FILE_SUMMARY_SQL,
     "country_region_lookup": star_sql.COUNTRY_REGION_LOOKUP_SQL,
+    "late_arrivals": star_sql.LATE_ARRIVALS_SQL,
+    "landing_repeats": star_sql.LANDING_REPEATS_SQL,
     "invoice_totals": star_sql.INVOICE_TOTALS_SQL,
     "customers_with_several_countries": star_sql.CUSTOMERS_WITH_SEVERAL_COUNTRIES_SQL,
     "products_without_description": star_sql.PRODUCTS_WITHOUT_DESCRIPTION_SQL,
