@@ -46,3 +46,35 @@ def test_whole_number(spark, text, expected):
                                            (" NULL", " NULL"), ("x", "x")])
 def test_null_tokens(spark, text, expected):
     assert _one(spark, null_if_token, text) == expected
+
+
+def _expected_decimal(text: str, precision: int, scale: int):
+    import re
+    from decimal import ROUND_HALF_UP
+
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text):
+        return None
+    value = Decimal(text).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
+    return value if abs(value) < Decimal(10) ** (precision - scale) else None
+
+
+def test_decimal_parser_matches_python_decimal(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = st.one_of(
+        st.from_regex(r"[+-]?[0-9]{1,10}(\.[0-9]{1,6})?", fullmatch=True),
+        st.text(alphabet="0123456789.,-+ eE", max_size=8),
+    )
+    seen = []
+
+    @settings(max_examples=60, deadline=None)
+    @given(texts)
+    def collect(text):
+        seen.append(text)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in seen], "v string")
+    rows = df.select("v", parse_decimal("v", 12, 3).alias("q")).collect()
+    for row in rows:
+        assert row.q == _expected_decimal(row.v, 12, 3), row.v
