@@ -27,9 +27,11 @@ from starforge.sources.workbooks import workbook_sheets as _workbook_sheets
 from starforge.streaming.incremental import refresh_until_current
 
 
-def landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The landing invoice lines, spread over all cores when the table has few splits."""
-    return spread(read_invoice_lines(spark, table_path(source_dir, "invoice_lines")), "src_file", "src_line")
+def landing(spark: SparkSession, source_dir: str, *, spread_small: bool = True) -> DataFrame:
+    """The landing invoice lines, spread over all cores when the table has few splits
+    (the star build range-partitions them itself, so it reads them as they are)."""
+    lines = read_invoice_lines(spark, table_path(source_dir, "invoice_lines"))
+    return spread(lines, "src_file", "src_line") if spread_small else lines
 
 
 def regions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def _build_and_publish(spark: SparkSession, source_dir: str, warehouse_dir: str
                        config: StarConfig) -> tuple[DataFrame, dict[str, int]]:
     target = warehouse_dir or default_warehouse(spark, source_dir)
     _OPENED.pop((spark.sparkContext.applicationId, target), None)
-    star = build_star(landing(spark, source_dir), regions(spark, source_dir), config)
+    star = build_star(landing(spark, source_dir, spread_small=False), regions(spark, source_dir), config)
     manifest = warehouse.publish_tables(star.tables(), target, source_fingerprint(spark, source_dir))
     return manifest, star.line_counts
 

@@ -48,12 +48,28 @@ def sequence_rows(
     count), so no task holds more than its share unless one value of ``order`` does. Give
     ``order`` a unique tail column when heavy ties are possible.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return number_in_partition_order(range_sorted(df, order, partitions), key, label=label)
+
+
+def range_sorted(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``order`` and sorted within each partition."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+
+
+def number_in_partition_order(ordered: DataFrame, key: str, *, label: str = "sequence") -> Numbered:
+    """Add ``key`` = 1..N in the order rows already have: partitions by index, then rows
+    within each partition.
+
+    ``ordered`` must come from ``range_sorted`` through narrow steps only (projections,
+    filters, broadcast lookups); a filter in between simply leaves its rows out of the
+    numbering. The tags are written once below the checkpoint folder before the offsets
+    (one count per partition) are added.
+    """
+    spark = ordered.sparkSession
     pid = F.spark_partition_id()
-    tagged = ranged.withColumns({
+    tagged = ordered.withColumns({
         _PART: pid,
         _POS: F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33),
     })

@@ -65,12 +65,14 @@ def enrich_lines(landing: DataFrame, regions: DataFrame | None = None, config: S
 
 
 def enrich_all_lines(landing: DataFrame, regions: DataFrame | None = None,
-                     config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+                     config: StarConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched columns for every landing line, undated ones kept with a null ``sale_date``.
 
     Writing this once and filtering the stored copy on ``sale_date`` parses each line once;
     filtering before the write would make the optimizer evaluate the time parser twice.
-    ``_id_missing`` marks lines whose customer id was filled with the unknown id.
+    ``_id_missing`` marks lines whose customer id was filled with the unknown id; ``keep``
+    names further landing columns to pass through.
     """
-    typed = typed_lines(landing, config).withColumn("_id_missing", F.col("customer_id").isNull())
-    return enrich_staged(typed, region_table(landing.sparkSession, regions, config), config, keep=("_id_missing",))
+    typed = typed_lines(landing, config, keep).withColumn("_id_missing", F.col("customer_id").isNull())
+    return enrich_staged(typed, region_table(landing.sparkSession, regions, config), config,
+                         keep=("_id_missing", *keep))

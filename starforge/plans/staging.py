@@ -67,12 +67,16 @@ def typed_columns(config: StarConfig = DEFAULT_CONFIG) -> dict[str, Column]:
     }
 
 
-def typed_lines(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every landing line typed, undated ones included (their wall-clock time is null)."""
+def typed_lines(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every landing line typed, undated ones included (their wall-clock time is null).
+
+    ``keep`` names further landing columns to pass through unchanged.
+    """
     require_columns(landing, ORDER_COLUMNS + SOURCE_COLUMNS)
     typed = typed_columns(config)
     return landing.select(
-        "src_file", "src_line", *[typed[c].alias(c) for c in STAGED_COLUMNS[2:]], typed[WALLCLOCK].alias(WALLCLOCK)
+        "src_file", "src_line", *[typed[c].alias(c) for c in STAGED_COLUMNS[2:]], typed[WALLCLOCK].alias(WALLCLOCK),
+        *keep,
     )
 
 

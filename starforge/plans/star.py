@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starforge.config import DEFAULT_CONFIG, STAR_TABLES, StarConfig
-from starforge.operators.keys import Numbered, sequence_rows
+from starforge.operators.keys import Numbered, number_in_partition_order
 from starforge.plans import dimensions
 from starforge.plans.enrich import enrich_all_lines
 from starforge.plans.fact import fact_sales
-from starforge.session import spread
 
 
 @dataclass
@@ -36,34 +35,42 @@ class Star:
 
 LINE_KEY = "_line_key"
 _TIE = "_tie"
-_UNDATED = "_undated"
+_BARRIER = "_barrier"
 
 
 def build_star(landing: DataFrame, regions: DataFrame | None = None, config: StarConfig = DEFAULT_CONFIG) -> Star:
     """Stage and enrich the landing lines, then build four dimensions and the fact.
 
-    The landing text is parsed once, and the lines are numbered in source order while they
-    are written below the checkpoint folder: range-partitioned on (undated last, src_file,
-    src_line, a tie-break taken at the scan), so dated lines get keys 1..S that become the
-    fact key. The five builders then read that copy with column pruning, and the fact needs
-    no second shuffle or write. The run's line counters are one small aggregate of the copy.
+    The raw landing rows are range-partitioned on (src_file, src_line, a tie-break taken at
+    the scan), so sampling the range bounds reads only raw key columns. Each range partition
+    is then parsed once and sorted, undated lines are dropped, and the remaining lines
+    are numbered in that order while they are written below the checkpoint folder: the
+    number is the fact key, so the fact needs no second shuffle or write. The five builders
+    read that copy with column pruning. The run's line counters are observed on the way.
     """
-    lines = enrich_all_lines(spread(landing, "src_file", "src_line"), regions, config).withColumns({
-        # A nondeterministic column also keeps the optimizer from evaluating the parser twice.
-        _TIE: F.monotonically_increasing_id(),
-        _UNDATED: F.col("sale_date").isNull(),
-    })
-    numbered = sequence_rows(lines, [_UNDATED, "src_file", "src_line", _TIE], LINE_KEY, label="enriched_lines")
-    stats = numbered.df.agg(
+    order = ["src_file", "src_line", _TIE]
+    n = int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = landing.withColumn(_TIE, F.monotonically_increasing_id()).repartitionByRange(n, *order)
+    # Sort after the region lookup: the optimizer drops a sort that feeds a join. The
+    # nondeterministic column then keeps the undated filter from being pushed back below the
+    # shuffle (where it would parse the time twice); the filter references it so it stays.
+    lines = (enrich_all_lines(ranged, regions, config, keep=(_TIE,)).sortWithinPartitions(*order)
+             .withColumn(_BARRIER, F.monotonically_increasing_id()))
+    dated = F.col("sale_date").isNotNull()
+    obs = Observation()
+    counted = lines.observe(
+        obs,
         F.count(F.lit(1)).alias("landing_rows"),
-        F.count_if(F.col(_UNDATED)).alias("undated_lines"),
-        F.count_if(~F.col(_UNDATED)).alias("staged_lines"),
-        F.count_if(~F.col(_UNDATED) & (F.col("is_cancelled") == 1)).alias("cancelled_lines"),
-        F.count_if(~F.col(_UNDATED) & F.col("_id_missing")).alias("customer_ids_filled"),
-    ).collect()[0].asDict()
-    enriched = numbered.df.where(~F.col(_UNDATED)).drop(_UNDATED, _TIE, "_id_missing")
-    star = build_star_from_enriched(enriched, config, line_key=LINE_KEY, lines=int(stats["staged_lines"]))
-    star.line_counts = {k: int(v) for k, v in stats.items()}
+        F.count_if(~dated).alias("undated_lines"),
+        F.count_if(dated).alias("staged_lines"),
+        F.count_if(dated & (F.col("is_cancelled") == 1)).alias("cancelled_lines"),
+        F.count_if(dated & F.col("_id_missing")).alias("customer_ids_filled"),
+    )
+    kept = counted.where(dated & (F.col(_BARRIER) >= 0)).drop(_BARRIER, _TIE, "_id_missing")
+    numbered = number_in_partition_order(kept, LINE_KEY, label="enriched_lines")
+    line_counts = {k: int(v) for k, v in obs.get.items()}
+    star = build_star_from_enriched(numbered.df, config, line_key=LINE_KEY, lines=numbered.rows)
+    star.line_counts = line_counts
     return star
 
 

@@ -48,3 +48,32 @@ def test_keep_last_keeps_the_whole_last_row_nulls_included(spark):
         "k string, src_file string, src_line long, v string")
     out = {r.k: r.v for r in keep_last(df, ["k"], ["src_file", "src_line"], ["v"]).collect()}
     assert out == {"a": None, "b": "z"}
+
+
+def test_fact_keys_follow_source_order_across_files_and_partitions(spark):
+    # Made-up landing lines in scrambled order over many files, with repeated lines.
+    import random
+
+    from starforge.plans.star import build_star
+
+    rng = random.Random(7)
+    rows = []
+    for f in range(12):
+        for line in range(1, 41):
+            copies = 2 if line % 9 == 0 else 1
+            for _ in range(copies):
+                rows.append((f"landing/2023-01-{f + 1:02d}/b.csv", line, None, f"{f}-{line}", f"P{line % 5}", "d",
+                             "1", f"1/{f + 1}/2023 {line % 24}:{line % 60:02d}", "1.00", str(12000 + line % 7), "France"))
+    rng.shuffle(rows)
+    landing = spark.createDataFrame(rows, "src_file string, src_line bigint, landed_at timestamp_ntz, InvoiceNo string, "
+                                          "StockCode string, Description string, Quantity string, InvoiceDate string, "
+                                          "UnitPrice string, CustomerID string, Country string").repartition(5)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    try:
+        fact = build_star(landing).fact_sales.df.orderBy("sale_key").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    expected = sorted((r[0], r[1], r[3]) for r in rows)
+    assert [r.sale_key for r in fact] == list(range(1, len(rows) + 1))
+    assert [r.invoice_no for r in fact] == [e[2] for e in expected]
