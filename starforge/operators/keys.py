@@ -51,6 +51,14 @@ def sequence_rows(
     return number_in_partition_order(range_sorted(df, order, partitions), key, label=label)
 
 
+def range_partitions(scan: DataFrame) -> int:
+    """How many range partitions to number a scanned table with: the shuffle partition count,
+    or the scan's own split count (``spark.sql.files.maxPartitionBytes`` each) when larger, so
+    a range partition stays about one split in size as the data grows. Meant for plain scans,
+    whose split count is known from the file listing without running anything."""
+    return max(int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions")), scan.rdd.getNumPartitions())
+
+
 def range_sorted(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
     """``df`` range-partitioned on ``order`` and sorted within each partition."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

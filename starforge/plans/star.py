@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starforge.config import DEFAULT_CONFIG, STAR_TABLES, StarConfig
-from starforge.operators.keys import Numbered, number_in_partition_order
+from starforge.operators.keys import Numbered, number_in_partition_order, range_partitions
 from starforge.plans import dimensions
 from starforge.plans.enrich import enrich_all_lines
 from starforge.plans.fact import fact_sales
@@ -49,8 +49,8 @@ def build_star(landing: DataFrame, regions: DataFrame | None = None, config: Sta
     read that copy with column pruning. The run's line counters are observed on the way.
     """
     order = ["src_file", "src_line", _TIE]
-    n = int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = landing.withColumn(_TIE, F.monotonically_increasing_id()).repartitionByRange(n, *order)
+    ranged = landing.withColumn(_TIE, F.monotonically_increasing_id()).repartitionByRange(
+        range_partitions(landing), *order)
     # Sort after the region lookup: the optimizer drops a sort that feeds a join. The
     # nondeterministic column then keeps the undated filter from being pushed back below the
     # shuffle (where it would parse the time twice); the filter references it so it stays.
