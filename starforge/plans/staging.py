@@ -83,11 +83,15 @@ def typed_lines(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG, keep: t
 def stage_with_wallclock(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
     """Staged lines plus the zone-free wall-clock time they were parsed to.
 
-    The filter references a nondeterministic column of the typed projection, so the
-    optimizer cannot push it below that projection and inline (re-run) the time parser.
+    In batch plans the filter references a nondeterministic column of the typed projection,
+    so the optimizer cannot push it below that projection and inline (re-run) the time
+    parser. Streaming plans do not allow that column and filter directly.
     """
+    typed = typed_lines(landing, config)
+    if landing.isStreaming:
+        return typed.where(F.col(WALLCLOCK).isNotNull())
     barrier = "_stage_barrier"
-    typed = typed_lines(landing, config).withColumn(barrier, F.monotonically_increasing_id())
+    typed = typed.withColumn(barrier, F.monotonically_increasing_id())
     return typed.where(F.col(WALLCLOCK).isNotNull() & (F.col(barrier) >= 0)).drop(barrier)
 
 
