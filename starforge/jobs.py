@@ -20,9 +20,9 @@ from starforge.plans.tables import StarTables
 from starforge.session import default_warehouse, spread
 from starforge.sources import warehouse
 from starforge.sources import extract, landing_files
-from starforge.sources.csv_files import csv_file_records
+from starforge.sources.csv_files import csv_file_headers
 from starforge.sources.landing_table import read_country_regions, read_invoice_lines, table_path
-from starforge.sources.workbooks import workbook_file_records
+from starforge.sources.workbooks import workbook_file_headers
 from starforge.sources.workbooks import workbook_sheets as _workbook_sheets
 from starforge.streaming.incremental import refresh_until_current
 
@@ -374,12 +374,13 @@ def extract_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def landing_headers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing_files.header_fields(csv_file_records(csv_files(spark, source_dir)))
+    return landing_files.header_fields(csv_file_headers(csv_files(spark, source_dir)))
 
 
 def check_landing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    csv = landing_files.column_check(csv_file_records(csv_files(spark, source_dir)))
-    books = landing_files.column_check(workbook_file_records(workbook_files(spark, source_dir)))
+    """Each landed file's header against the required columns, reading headers only."""
+    csv = landing_files.column_check(csv_file_headers(csv_files(spark, source_dir)))
+    books = landing_files.column_check(workbook_file_headers(workbook_files(spark, source_dir)))
     return csv.unionByName(books)
 
 

@@ -52,3 +52,15 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder of landed files in the binary-file layout (path, modificationTime, length,
     content), the form ``csv_file_records`` and the workbook reader take."""
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+
+
+def csv_file_headers(files: DataFrame, encoding: str = ENCODING) -> DataFrame:
+    """The file-records layout with the header only (no records): one anchored match of the
+    first non-blank record per file, so checking headers does not split whole files."""
+    text = F.decode(F.col("content"), encoding)
+    first = F.regexp_extract(text, r"^(?:\r?\n)*(" + RECORD_PATTERN + ")", 1)
+    return files.select(
+        "path",
+        F.when(F.length(first) > 0, split_fields(first)).alias("header"),
+        F.array().cast("array<struct<record_no: bigint, fields: array<string>>>").alias("records"),
+    )

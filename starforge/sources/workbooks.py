@@ -175,7 +175,7 @@ def number_text(value: float) -> str:
     return text
 
 
-def _workbook_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _workbook_records(batches: Iterator[pa.RecordBatch], header_only: bool = False) -> Iterator[pa.RecordBatch]:
     record_type = pa.struct([("record_no", pa.int64()), ("fields", pa.list_(pa.string()))])
     schema = pa.schema([("path", pa.string()), ("header", pa.list_(pa.string())),
                         ("records", pa.list_(record_type))])
@@ -188,6 +188,8 @@ def _workbook_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 for i, (number, cells) in enumerate(book.rows(book.sheets[0][1])):
                     if i == 0:
                         header = cells
+                        if header_only:
+                            break
                     else:
                         records.append({"record_no": number - 1, "fields": cells})
             out["path"].append(path)
@@ -201,6 +203,15 @@ def workbook_file_records(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_workbook_records, FILE_RECORDS_SCHEMA)
 
 
+def _workbook_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _workbook_records(batches, header_only=True)
+
+
+def workbook_file_headers(files: DataFrame) -> DataFrame:
+    """The file-records layout with the first sheet's header only; decoding stops at that row."""
+    return files.select("path", "content").mapInArrow(_workbook_headers, FILE_RECORDS_SCHEMA)
+
+
 def _sheet_listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("path", pa.string()), ("sheet_index", pa.int32()), ("sheet_name", pa.string()),
                         ("is_first", pa.bool_()), ("date1904", pa.bool_()), ("data_rows", pa.int64())])

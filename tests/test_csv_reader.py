@@ -80,3 +80,24 @@ def test_neither_source_is_not_found(spark):
     empty = spark.createDataFrame([], FILES_SCHEMA)
     with pytest.raises(FileNotFoundError, match="workbook_files.*landing_files"):
         extract_landing(empty, empty)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_header_only_reading_matches_full_split(spark, data_dir, folder):
+    from starforge.sources.csv_files import csv_file_headers
+    from starforge.sources.workbooks import workbook_file_headers, workbook_file_records
+
+    files = jobs.csv_files(spark, f"{data_dir}/{folder}")
+    full = {r.path: r.header for r in csv_file_records(files).collect()}
+    assert {r.path: r.header for r in csv_file_headers(files).collect()} == full
+    books = jobs.workbook_files(spark, f"{data_dir}/{folder}")
+    assert ({r.path: r.header for r in workbook_file_headers(books).collect()}
+            == {r.path: r.header for r in workbook_file_records(books).collect()})
+
+
+def test_header_after_blank_lines(spark):
+    body = b"\r\n\n" + HEADER + b"\n1,A,d,1,1/1/2023 1:00,1,7,UK\n"
+    from starforge.sources.csv_files import csv_file_headers
+    header = csv_file_headers(_files(spark, body)).collect()[0].header
+    assert header == HEADER.decode().split(",")
+    assert csv_file_records(_files(spark, body)).collect()[0].header == header

@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import golden
 import pytest
-from pyspark.sql import functions as F
 
 from starforge.config import STAR_TABLES
 from starforge.plans import quality, reports
@@ -126,4 +125,3 @@ def test_header_only_file_gives_empty_star(spark):
     assert empty.counts() == {name: 0 for name in STAR_TABLES}
     tables = StarTables(empty.tables(), empty.counts())
     assert [tuple(r) for r in quality.null_foreign_keys(tables).collect()] == [(0, 0, 0, 0)]
-    assert F  # functions module stays importable for plan-building tests
