@@ -97,10 +97,12 @@ def _open(spark: SparkSession, target: str) -> StarTables:
 def build_sales_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                      config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
     """Full refresh: landing lines to a published star, then the validation suite on the
-    stored tables; returns the manifest (table_name, row_count). The suite's outcomes and
-    the run's counters are stored beside the tables."""
+    stored tables; returns the manifest (table_name, row_count). The suite's outcomes, the
+    run's counters and the quarantined undated rows are stored beside the tables."""
     target = warehouse_dir or default_warehouse(spark, source_dir)
     manifest, line_counts = _build_and_publish(spark, source_dir, target, config)
+    warehouse.write_table(staging.undated_lines(landing(spark, source_dir, spread_small=False), config),
+                          f"{target}/_undated")
     stored = _open(spark, target)
     warehouse.write_table(quality.run_checks(spark, stored), f"{target}/_validation")
     warehouse.write_table(quality.observed_run_metrics(spark, line_counts, stored), f"{target}/_run_metrics")
@@ -393,8 +395,14 @@ def build_sales_star_from_files(spark: SparkSession, source_dir: str, warehouse_
     """The full job from landed files: workbooks (else CSV exports) to a published star and
     its validation results; returns the manifest. Fails, writing nothing, without files."""
     target = warehouse_dir or default_warehouse(spark, source_dir.rstrip("/") + "#files")
-    rows = extract.extract_landing(workbook_files(spark, source_dir), csv_files(spark, source_dir))
-    star = build_star(landing_files.as_invoice_lines(rows), regions(spark, source_dir), config)
+    books, exports = workbook_files(spark, source_dir), csv_files(spark, source_dir)
+    rows = extract.extract_landing(books, exports)
+    # The landing rows are kept as a text table, with a one-row report of what was read.
+    written = warehouse.write_table(rows, f"{target}/_landing")
+    stored_rows = spark.read.parquet(f"{target}/_landing")
+    chosen = books if books.limit(1).count() > 0 else exports
+    warehouse.write_table(extract.extract_report(spark, chosen.count(), written), f"{target}/_extract")
+    star = build_star(landing_files.as_invoice_lines(stored_rows), regions(spark, source_dir), config)
     manifest = warehouse.publish_tables(star.tables(), target, "files:" + source_dir)
     stored = warehouse.open_warehouse(spark, target)
     counts = {r["table_name"]: r["row_count"] for r in manifest.collect()}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from starforge.config import SOURCE_COLUMNS
 
 from starforge.sources.csv_files import csv_file_records
 from starforge.sources.landing_files import landing_rows
@@ -30,3 +32,9 @@ def extract_landing(workbook_files: DataFrame, landing_files: DataFrame) -> Data
     if landing_files.limit(1).count() > 0:
         return load_landing_csv(landing_files)
     raise FileNotFoundError("no landed files: neither workbook_files nor landing_files holds any file")
+
+
+def extract_report(spark: SparkSession, files: int, rows: int) -> DataFrame:
+    """One row: how many files and landing rows were read, and the source columns taken."""
+    return spark.createDataFrame([(files, rows, list(SOURCE_COLUMNS))],
+                                 "files bigint, rows bigint, source_columns array<string>")

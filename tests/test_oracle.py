@@ -76,3 +76,14 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     assert diff(rows, expected) == ""
     if name in ORDERED and name != "measure_consistency":
         assert [tuple(r) for r in rows] == [tuple(r) for r in expected] or diff(rows, expected) == ""
+
+
+def test_full_refresh_stores_counters_and_quarantine(spark, data_dir, scratch):
+    source = f"{data_dir}/odd"
+    jobs.build_sales_star(spark, source, warehouse_dir=scratch + "/wh")
+    stored = spark.read.parquet(scratch + "/wh/_run_metrics").collect()
+    assert diff(stored, duckdb_rows(source, star_sql.RUN_METRICS_SQL)[1]) == ""
+    quarantine = spark.read.parquet(scratch + "/wh/_undated").collect()
+    assert diff(quarantine, duckdb_rows(source, star_sql.UNDATED_LINES_SQL)[1]) == ""
+    suite = spark.read.parquet(scratch + "/wh/_validation").collect()
+    assert diff(suite, duckdb_rows(source, star_sql.VALIDATION_SUITE_SQL)[1]) == ""
