@@ -58,8 +58,7 @@ def customers_with_several_countries(enriched: DataFrame, dim_customer: DataFram
     last = dim_customer.select("customer_id", F.col("country").alias("last_country"),
                                F.col("region").alias("last_region"))
     return (per_customer.join(last, "customer_id", "left")
-            .select("customer_id", "countries", "last_country", "last_region", "line_count")
-            .orderBy("customer_id"))
+            .select("customer_id", "countries", "last_country", "last_region", "line_count"))
 
 
 def country_region_lookup(staged: DataFrame, regions: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -87,4 +86,4 @@ def products_without_description(staged: DataFrame, dim_product: DataFrame,
         "product_key", "stock_code",
         F.col("_pos.src_file").alias("last_src_file"), F.col("_pos.src_line").alias("last_src_line"),
         (earlier_text > 0).alias("had_text"), "line_count",
-    ).orderBy("product_key")
+    )

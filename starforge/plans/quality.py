@@ -19,6 +19,7 @@ from starforge.plans import reports
 from starforge.plans.rollup import Dim, count_rows, rollup, total
 from starforge.plans.staging import WALLCLOCK, typed_columns
 from starforge.plans.tables import StarTables
+from starforge.session import broadcast_row_limit
 
 FOREIGN_KEYS = (("date_key", "dim_date"), ("time_key", "dim_time"),
                 ("product_key", "dim_product"), ("customer_key", "dim_customer"))
@@ -73,15 +74,26 @@ def measure_consistency_all(star: StarTables) -> DataFrame:
 
 
 def orphan_foreign_keys(star: StarTables) -> DataFrame:
-    """Per foreign key: fact rows whose non-null key has no dimension row, and null keys."""
+    """Per foreign key: fact rows whose non-null key has no dimension row, and null keys.
+
+    A dimension small enough to broadcast is joined to the fact directly; a larger one is
+    joined to the fact's per-key row counts, so the fact itself is never shuffled.
+    """
     fact = star["fact_sales"]
+    limit = broadcast_row_limit(fact.sparkSession)
     frames = []
     for key, dim in FOREIGN_KEYS:
         hits = star[dim].select(key, F.lit(True).alias("_hit"))
-        joined = lookup(fact.select(key), hits, key, rows=star.rows(dim))
-        frames.append(joined.agg(
-            F.count_if(F.col(key).isNotNull() & F.col("_hit").isNull()).alias("orphan_rows"),
-            F.count_if(F.col(key).isNull()).alias("null_rows"),
+        rows = star.rows(dim)
+        if rows is not None and rows <= limit:
+            keyed = fact.select(key, F.lit(1).alias("_n")).join(F.broadcast(hits), key, "left")
+        else:
+            counted = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            keyed = lookup(counted, hits, key, rows=rows)
+        frames.append(keyed.agg(
+            F.coalesce(F.sum(F.when(F.col(key).isNotNull() & F.col("_hit").isNull(), F.col("_n"))), F.lit(0))
+            .cast("bigint").alias("orphan_rows"),
+            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_rows"),
         ).select(F.lit(key).alias("key_name"), "orphan_rows", "null_rows"))
     return _union(frames)
 

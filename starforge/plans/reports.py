@@ -3,6 +3,9 @@
 Every function takes ``StarTables`` (built in memory or opened from the warehouse) and
 returns a lazy DataFrame. Amounts are exact decimal sums of the non-null line amounts,
 rounded half-up to two places once, at the end; counts are lines, repeats included.
+Reports whose size has a fixed bound (calendar, regions, day parts, top lists) come ordered;
+those that grow with the data (per customer, per product, per line) are left unordered, since
+their key identifies each row and a global sort would only add a shuffle.
 """
 
 from __future__ import annotations
@@ -161,7 +164,7 @@ def customer_summary(star: StarTables) -> DataFrame:
         F.coalesce("invoice_count", F.lit(0)).alias("invoice_count"),
         F.coalesce("cancelled_lines", F.lit(0)).alias("cancelled_lines"),
         money("revenue").alias("revenue"), "first_sale_date", "last_sale_date",
-    ).orderBy("customer_id")
+    )
 
 
 def top_customers(star: StarTables, limit: int = 10, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -184,7 +187,7 @@ def product_cancellations(star: StarTables) -> DataFrame:
         "stock_code", "description", "line_count", "cancelled_lines",
         money("cancelled_amount").alias("cancelled_amount"),
         (F.col("cancelled_lines") / F.col("line_count")).cast("double").alias("cancel_share"),
-    ).orderBy("stock_code")
+    )
 
 
 def customer_type_summary(star: StarTables) -> DataFrame:
@@ -250,8 +253,7 @@ def nonpositive_price_lines(star: StarTables) -> DataFrame:
         count_rows("negative_lines", F.col("unit_price") < 0),
         total("total_amount", "gross_amount"),
     ], how="left")
-    return out.select("stock_code", "zero_lines", "negative_lines",
-                      money("total_amount").alias("total_amount")).orderBy("stock_code")
+    return out.select("stock_code", "zero_lines", "negative_lines", money("total_amount").alias("total_amount"))
 
 
 def null_amount_lines(star: StarTables) -> DataFrame:
@@ -260,4 +262,4 @@ def null_amount_lines(star: StarTables) -> DataFrame:
     q, p = F.col("quantity").isNull(), F.col("unit_price").isNull()
     missing = F.when(q & p, "both").when(q, "quantity").otherwise("unit_price")
     return fact.select("sale_key", "invoice_no", "product_key", "customer_key", "quantity", "unit_price",
-                       missing.alias("missing")).orderBy("sale_key")
+                       missing.alias("missing"))
