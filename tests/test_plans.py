@@ -3,7 +3,7 @@
 import pytest
 
 from starforge import jobs
-from starforge.plans import reports
+from starforge.plans import quality, reports
 from starforge.plans.enrich import enrich_lines
 from starforge.plans.star import build_star
 from starforge.plans.tables import StarTables
@@ -32,6 +32,7 @@ def test_large_dimensions_take_the_shuffle_path_with_the_same_result(spark, data
     source = f"{data_dir}/sf0.001"
     star = jobs.published_star(spark, source)
     expected = reports.top_products_per_region(star).collect()
+    orphans = sorted(tuple(r) for r in quality.orphan_foreign_keys(star).collect())
     limits = {BROADCAST_ROWS_CONF: "0", "spark.sql.autoBroadcastJoinThreshold": "-1",
               "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
     for key, value in limits.items():
@@ -41,6 +42,7 @@ def test_large_dimensions_take_the_shuffle_path_with_the_same_result(spark, data
         plan = _plan(reports.top_products_per_region(plain))
         assert "SortMergeJoin" in plan
         assert reports.top_products_per_region(plain).collect() == expected
+        assert sorted(tuple(r) for r in quality.orphan_foreign_keys(plain).collect()) == orphans
         rebuilt = build_star(jobs.landing(spark, source), jobs.regions(spark, source))
         fact = rebuilt.fact_sales.df
         assert sorted(tuple(r) for r in fact.collect()) == sorted(tuple(r) for r in star["fact_sales"].collect())
