@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -81,9 +82,13 @@ def build_star_from_enriched(enriched: DataFrame, config: StarConfig = DEFAULT_C
     ``line_key`` names a column already holding each line's 1..N position in source order
     (with ``lines`` its count); without it the fact is numbered here.
     """
-    d_date = dimensions.dim_date(enriched)
-    d_time = dimensions.dim_time(enriched, config)
-    d_product = dimensions.dim_product(enriched, config)
-    d_customer = dimensions.dim_customer(enriched)
+    # The four dimensions are independent Spark jobs; submitting them from parallel threads
+    # lets the scheduler overlap their stages.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        d_date = pool.submit(dimensions.dim_date, enriched)
+        d_time = pool.submit(dimensions.dim_time, enriched, config)
+        d_product = pool.submit(dimensions.dim_product, enriched, config)
+        d_customer = pool.submit(dimensions.dim_customer, enriched)
+        d_date, d_time, d_product, d_customer = (f.result() for f in (d_date, d_time, d_product, d_customer))
     fact = fact_sales(enriched, d_date, d_time, d_product, d_customer, line_key=line_key, lines=lines)
     return Star(d_date, d_time, d_product, d_customer, fact)
