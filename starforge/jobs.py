@@ -8,6 +8,8 @@ the last complete publish, so a run of many reports pays for one build.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,7 @@ from starforge.plans.enrich import region_table
 from starforge.plans.star import build_star
 from starforge.plans.tables import StarTables
 from starforge.session import default_warehouse, spread
-from starforge.sources import warehouse
-from starforge.sources import extract, landing_files
+from starforge.sources import extract, landing_files, warehouse
 from starforge.sources.csv_files import csv_file_headers
 from starforge.sources.landing_table import read_country_regions, read_invoice_lines, table_path
 from starforge.sources.workbooks import workbook_file_headers
@@ -101,11 +102,18 @@ def build_sales_star(spark: SparkSession, source_dir: str, warehouse_dir: str |
     run's counters and the quarantined undated rows are stored beside the tables."""
     target = warehouse_dir or default_warehouse(spark, source_dir)
     manifest, line_counts = _build_and_publish(spark, source_dir, target, config)
-    warehouse.write_table(staging.undated_lines(landing(spark, source_dir, spread_small=False), config),
-                          f"{target}/_undated")
     stored = _open(spark, target)
-    warehouse.write_table(quality.run_checks(spark, stored), f"{target}/_validation")
-    warehouse.write_table(quality.observed_run_metrics(spark, line_counts, stored), f"{target}/_run_metrics")
+    side_tables = {
+        "_validation": lambda: quality.run_checks(spark, stored),
+        "_run_metrics": lambda: quality.observed_run_metrics(spark, line_counts, stored),
+        "_undated": lambda: staging.undated_lines(landing(spark, source_dir, spread_small=False), config),
+    }
+    # Independent writes beside the published tables, submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(side_tables)) as pool:
+        done = [pool.submit(lambda n=name, b=build: warehouse.write_table(b(), f"{target}/{n}"))
+                for name, build in side_tables.items()]
+        for job in done:
+            job.result()
     return manifest
 
 
