@@ -32,8 +32,6 @@ from pyspark.sql import DataFrame
 from starforge.sources.landing_files import FILE_RECORDS_SCHEMA
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 # Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
 BUILTIN_DATE_FORMATS = frozenset(range(14, 23)) | frozenset(range(27, 37)) | frozenset(range(45, 48)) \
@@ -48,19 +46,24 @@ _Q = "{%s}" % MAIN_NS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _text(elem: ElementTree.Element) -> str:
+def _text(elem: ElementTree.Element, q: str = _Q) -> str:
     """Text of a string item: its ``t`` element or its rich-text runs, phonetic runs skipped."""
     parts = []
     for child in elem:
-        if child.tag == _Q + "t":
+        if child.tag == q + "t":
             parts.append(child.text or "")
-        elif child.tag == _Q + "r":
-            t = child.find(_Q + "t")
+        elif child.tag == q + "r":
+            t = child.find(q + "t")
             if t is not None:
                 parts.append(t.text or "")
     return "".join(parts)
 
 
+def _namespace(root: ElementTree.Element) -> str:
+    """The ``{uri}`` prefix of a part's root element (transitional or strict spreadsheetml)."""
+    return root.tag[: root.tag.index("}") + 1] if root.tag.startswith("{") else ""
+
+
 def _is_date_format(code: str) -> bool:
     cleaned = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", code)
     return bool(re.search(r"[dmyhs]", cleaned, re.IGNORECASE)) and cleaned.lower() != "general"
@@ -73,7 +76,8 @@ class Workbook:
         self.zip = zipfile.ZipFile(io.BytesIO(content))
         names = set(self.zip.namelist())
         wb = ElementTree.fromstring(self.zip.read("xl/workbook.xml"))
-        pr = wb.find(_Q + "workbookPr")
+        q = self.q = _namespace(wb)
+        pr = wb.find(q + "workbookPr")
         flag = (pr.get("date1904") if pr is not None else None) or "0"
         self.date1904 = flag.lower() in ("1", "true")
         rels = {}
@@ -83,24 +87,24 @@ class Workbook:
                 path = target.lstrip("/") if target.startswith("/") else posixpath.normpath("xl/" + target)
                 rels[rel.get("Id")] = path
         self.sheets = []
-        sheets = wb.find(_Q + "sheets")
+        sheets = wb.find(q + "sheets")
         for sheet in (sheets if sheets is not None else []):
-            rid = sheet.get("{%s}id" % REL_NS)
+            rid = next((v for k, v in sheet.attrib.items() if k.endswith("}id")), None)
             self.sheets.append((sheet.get("name"), rels.get(rid)))
         self.shared = []
         if "xl/sharedStrings.xml" in names:
             for _, elem in ElementTree.iterparse(self.zip.open("xl/sharedStrings.xml")):
-                if elem.tag == _Q + "si":
-                    self.shared.append(_text(elem))
+                if elem.tag == q + "si":
+                    self.shared.append(_text(elem, q))
                     elem.clear()
         self.date_styles = set()
         if "xl/styles.xml" in names:
             styles = ElementTree.fromstring(self.zip.read("xl/styles.xml"))
             custom = {}
-            fmts = styles.find(_Q + "numFmts")
+            fmts = styles.find(q + "numFmts")
             for fmt in (fmts if fmts is not None else []):
                 custom[int(fmt.get("numFmtId"))] = fmt.get("formatCode", "")
-            xfs = styles.find(_Q + "cellXfs")
+            xfs = styles.find(q + "cellXfs")
             for i, xf in enumerate(xfs if xfs is not None else []):
                 fid = int(xf.get("numFmtId", "0"))
                 if fid in BUILTIN_DATE_FORMATS or (fid in custom and _is_date_format(custom[fid])):
@@ -118,9 +122,9 @@ class Workbook:
     def cell_text(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            node = cell.find(_Q + "is")
-            return _text(node) if node is not None else None
-        v = cell.find(_Q + "v")
+            node = cell.find(self.q + "is")
+            return _text(node, self.q) if node is not None else None
+        v = cell.find(self.q + "v")
         if v is None or v.text is None:
             return None
         raw = v.text
@@ -139,13 +143,13 @@ class Workbook:
         """(sheet row number, cell texts by column) for rows that hold at least one value."""
         next_row = 1
         for _, elem in ElementTree.iterparse(self.zip.open(sheet_path)):
-            if elem.tag != _Q + "row":
+            if elem.tag != self.q + "row":
                 continue
             number = int(elem.get("r", next_row))
             next_row = number + 1
             cells: dict[int, str | None] = {}
             col = 0
-            for cell in elem.iter(_Q + "c"):
+            for cell in elem.iter(self.q + "c"):
                 ref = cell.get("r")
                 col = column_index(ref) if ref else col
                 cells[col] = self.cell_text(cell)

@@ -118,3 +118,22 @@ def test_test_data_workbooks_read(spark, data_dir):
     rows = jobs.load_landing_workbooks(spark, f"{data_dir}/odd").collect()
     assert rows and all(r.InvoiceNo is not None or r.StockCode is not None for r in rows)
     assert len({r.src_seq for r in rows}) == len(rows)
+
+
+def test_strict_namespace_workbook(spark):
+    strict = "http://purl.oclc.org/ooxml/spreadsheetml/main"
+    book = make_workbook([HEADER, [("n", 1), ("s", "A1"), ("inline", "MUG"), ("n", 2), ("date", 45000.5),
+                                   ("n", 1.25), ("n", 7), ("s", "France")]])
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as src, zipfile.ZipFile(buf, "w") as dst:
+        for name in src.namelist():
+            dst.writestr(name, src.read(name).replace(
+                b"http://schemas.openxmlformats.org/spreadsheetml/2006/main", strict.encode()).replace(
+                b"http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+                b"http://purl.oclc.org/ooxml/officeDocument/relationships"))
+    data = buf.getvalue()
+    files = spark.createDataFrame([("file:/landing/xlsx/s.xlsx", dt.datetime(2023, 3, 1), len(data), bytearray(data))],
+                                  FILES_SCHEMA)
+    row = load_landing_workbooks(files).collect()[0]
+    assert (row.InvoiceNo, row.StockCode, row.Description, row.InvoiceDate, row.UnitPrice) == (
+        "1", "A1", "MUG", "2023-03-15 12:00:00", "1.25")
