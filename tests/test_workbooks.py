@@ -121,6 +121,7 @@ def test_test_data_workbooks_read(spark, data_dir):
 
 
 def test_strict_namespace_workbook(spark):
+    # A made-up one-line workbook, rewritten into the strict spreadsheetml namespaces.
     strict = "http://purl.oclc.org/ooxml/spreadsheetml/main"
     book = make_workbook([HEADER, [("n", 1), ("s", "A1"), ("inline", "MUG"), ("n", 2), ("date", 45000.5),
                                    ("n", 1.25), ("n", 7), ("s", "France")]])
