@@ -127,9 +127,15 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@cache
+def byte_pairs(ranks_file: str) -> BytePairs:
+    """One per Python worker, so that the words it remembers serve all its tasks."""
+    return BytePairs(read_ranks(ranks_file))
+
+
 def _digests(ranks_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(read_ranks(ranks_file))
+        pairs = byte_pairs(ranks_file)
         written = {i: str(i) for i in pairs.tokens}
         for batch in batches:
             counts, encoded, decoded = [], [], []
@@ -145,7 +151,7 @@ def _digests(ranks_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
 def _token_ids(ranks_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(read_ranks(ranks_file))
+        pairs = byte_pairs(ranks_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

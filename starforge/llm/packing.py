@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +64,15 @@ class WordTokenizer:
         return self._encode([first])[0] + b"".join(map(words.__getitem__, rest))
 
 
+@cache
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """One per Python worker, so that the words it remembers serve all its tasks."""
+    return WordTokenizer(tokenizer_file)
+
+
 def _tokenized(tokenizer_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, partition, start = WordTokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
+        tokenizer, partition, start = word_tokenizer(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([END_TOKEN], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

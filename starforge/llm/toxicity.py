@@ -11,6 +11,7 @@ The trained machine is a sum over words, so a word's share is worked out once an
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -134,6 +135,18 @@ class Scorer:
         return float(probability(self.top_sentences(text) @ self.machine.scale[:-1] + self.machine.scale[-1]))
 
 
+_scorers: dict[bytes, Scorer] = {}
+
+
+def scorer(machine: Machine) -> Scorer:
+    """The machine's scorer in this Python worker, so that the words it remembers serve all its tasks."""
+    key = pickle.dumps(tuple(machine))
+    if key not in _scorers:
+        _scorers.clear()
+        _scorers[key] = Scorer(machine)
+    return _scorers[key]
+
+
 def train(texts_: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> Machine:
     """The machine for labelled texts. Without both classes among them it gives every text their share."""
     share = float(np.clip(toxic.mean(), 0.01, 0.99)) if len(toxic) else 0.5
@@ -192,8 +205,8 @@ def train(texts_: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> M
         inside, others = np.flatnonzero(half % 2 == side), np.flatnonzero(half % 2 != side)
         if len(set(toxic[inside].tolist())) < 2:
             return constant
-        scorer = Scorer(fitted(inside), kernel)
-        top[others] = [scorer.top_sentences(texts_[i]) for i in others]
+        half_scorer = Scorer(fitted(inside), kernel)
+        top[others] = [half_scorer.top_sentences(texts_[i]) for i in others]
     return fitted(np.arange(len(tokens)))._replace(scale=fit_logistic(top, toxic.astype(float), 0.1))
 
 
@@ -209,9 +222,9 @@ def toxicity(text: Column, machine: Machine) -> Column:
     """The probability (0 to 1) that a whole text is toxic. A null text counts as empty."""
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = Scorer(machine)
+        own = scorer(machine)
         for batch in batches:
-            yield pa.array([scorer.score(text.as_py() or "") for text in batch], pa.float64())
+            yield pa.array([own.score(text.as_py() or "") for text in batch], pa.float64())
 
     return scored(text)
 

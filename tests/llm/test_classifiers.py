@@ -23,17 +23,16 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
 
 
 def test_gapped_insults_are_tolerated():
-    # Made-up sentences with one mild insult.
-    clean = [f"the {w} went over to the other {v} at noon" for w in ("train", "lawyer", "garden", "river") for v in ("house", "side", "table", "bank") for _ in range(4)]
-    spellings = ("blockhead", "blockheads", "blokhead", "block-heead")
-    toxic = [t.replace("other", spellings[i % 4]) for i, t in enumerate(clean)]
-    labels = np.arange(len(clean) * 2) % 2
-    machine = toxicity.train([t for pair in zip(clean, toxic) for t in pair], labels)
-    scorer = toxicity.Scorer(machine)
-    for text in ("what a blockhead", "what a b-l-o-c-k-h-e-a-d", "what a BLOCK_HEAD"):
+    # Made-up sentences; every other one holds one mild insult, in a few spellings.
+    random = np.random.default_rng(0)
+    syllables = ["ta", "ri", "mon", "sel", "ver", "do", "lin", "gar", "pe", "stu"]
+    words = ["".join(random.choice(syllables, random.integers(1, 4))) for _ in range(300)]
+    insults = ("blockhead", "blockheads", "blokhead", "block-heead")
+    texts = [" ".join([*random.choice(words, 20), *([insults[i // 2 % 4]] if i % 2 else [])]) for i in range(600)]
+    scorer = toxicity.Scorer(toxicity.train(texts, np.arange(600) % 2))
+    for text in ("what a blockhead", "what a b-l-o-c-k-h-e-a-d", "what a blocxkhead", "what a BLOCK_HEAD"):
         assert scorer.score(text) > 0.7, text
-    harmless = max(scorer.score("the train went over the river"), scorer.score(""))
-    assert harmless < 0.1 and scorer.score("what a blocxkhead") > 3 * harmless
+    assert scorer.score(" ".join(words[:20])) < 0.1 and scorer.score("") < 0.1
 
 
 def test_odd_documents_are_scored(spark):
