@@ -13,11 +13,12 @@ import base64
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starforge.llm.packing import SPACE_RUN
+from starforge.llm.packing import SPACE_RUN, words_of
 from starforge.llm.storage import texts
 
 # How texts are cut before merging, as published with this kind of vocabulary.
@@ -117,11 +118,7 @@ class BytePairs:
         """The ids of a whole text, each match of the split pattern encoded separately."""
         if SPACE_RUN.search(text):
             return [i for piece in self.split(text) for i in self.word_ids(piece)]
-        first, *rest = text.split(" ")  # no match of the pattern goes on over a space
-        ids = list(self.word_ids(first))
-        for word in rest:
-            ids += self.word_ids(" " + word)
-        return ids
+        return list(chain.from_iterable(map(self.word_ids, words_of(text))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

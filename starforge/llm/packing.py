@@ -26,17 +26,19 @@ SEQUENCE_LENGTH = 1024
 END_TOKEN = 0
 # Words remembered by each Python worker, about 200 bytes each.
 REMEMBERED_WORDS = 700_000
-# White space around a space: here the words' tokens depend on each other.
-SPACE_RUN = re.compile(r"\s (?:\s|$)")
+# Cuts a text before each space or line break, and where a word ends in a comma or full stop. The split
+# pattern of a byte-level vocabulary cuts there too, unless three white-space characters meet.
+words_of = re.compile(r"\n| ?[^\W\d_]++(?=[.,])| ?[^ \n]+| ").findall
+SPACE_RUN = re.compile(r"\s\s(?:\s|\Z)")
 TOKENS_SCHEMA = "partition int, start long, doc_id long, doc_tokens long, ids binary"
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, from a byte-level BPE ``tokenizers`` file.
 
-    The split pattern of such a vocabulary never joins a character to a space behind it, so a text
-    can be tokenized word by word, each with the space before it, and a word's ids are looked up
-    when it comes again. Texts with longer runs of white space are tokenized in one piece.
+    Tokens never reach over a word's end, so a text is tokenized word by word, each with the space
+    before it, and a word's ids are looked up when it comes again. Texts with longer runs of white space
+    are tokenized in one piece.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -53,15 +55,15 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         if SPACE_RUN.search(text):
             return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        words = self.words
-        if new := [w for w in rest if w not in words]:
+        parts, words = words_of(text), self.words
+        ids = list(map(words.get, parts))
+        if None in ids:
             if len(words) > REMEMBERED_WORDS:
                 words.clear()
-                new = rest
-            new = list(dict.fromkeys(new))
-            words.update(zip(new, self._encode([" " + w for w in new])))
-        return self._encode([first])[0] + b"".join(map(words.__getitem__, rest))
+            new = list(dict.fromkeys(w for w in parts if w not in words))
+            words.update(zip(new, self._encode(new)))
+            ids = map(words.__getitem__, parts)
+        return b"".join(ids)
 
 
 @cache
