@@ -30,6 +30,8 @@ PROBED_SHARE = 0.6
 LEAST_PROBED = 8
 # Coordinates read before each test, and the test's width in standard deviations.
 COLUMNS, SPREAD = 16, 2.1
+# Share of the pairs of query and vector below which those left are followed one by one.
+FEW_PAIRS = 0.05
 # Most candidates, and most queries, that one task compares at once.
 BLOCK = 4096
 SEED = 11
@@ -112,19 +114,25 @@ def scan(index: Index, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarr
     width = x.shape[1]
     best: tuple[np.ndarray, ...] = (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
     limit = np.full(len(q), np.inf)  # squared distance of the worst neighbour kept so far
-    step = max(4 * neighbours, 256)
+    step = max(4 * neighbours, 512)
     for at in range(0, len(x), step):
-        # The first columns of all pairs at once; a pair that stays is followed on its own.
-        some, ask = x[at:at + step, :COLUMNS], q[:, :COLUMNS]
-        seen = (ask ** 2).sum(1)[:, None] + (some ** 2).sum(1) - 2 * ask @ some.T
-        near = (seen <= _room(limit, COLUMNS, width)[:, None]) & (ids[at:at + step] != query_ids[:, None])
-        query, own = np.nonzero(near)
-        seen, own = seen[query, own], own + at
-        for column in range(COLUMNS, width, COLUMNS):
-            part = slice(column, column + COLUMNS)
-            seen = seen + ((x[own, part] - q[query, part]) ** 2).sum(1)
-            near = seen <= _room(limit, column + COLUMNS, width)[query]
-            query, own, seen = query[near], own[near], seen[near]
+        seen, near, followed = np.zeros((len(q), len(x[at:at + step]))), ids[at:at + step] != query_ids[:, None], None
+        for column in range(0, width, COLUMNS):
+            some, ask = x[at:at + step, column:column + COLUMNS], q[:, column:column + COLUMNS]
+            room = _room(limit, column + COLUMNS, width)
+            if followed is None:  # many pairs are left: all at once
+                seen += (ask ** 2).sum(1)[:, None] + (some ** 2).sum(1) - 2 * ask @ some.T
+                near &= seen <= room[:, None]
+                if np.count_nonzero(near) < FEW_PAIRS * near.size:
+                    followed = query, own = np.nonzero(near)
+                    seen = seen[query, own]
+            else:  # few are left: each on its own
+                query, own = followed
+                seen = seen + ((some[own] - ask[query]) ** 2).sum(1)
+                left = seen <= room[query]
+                followed, seen = (query[left], own[left]), seen[left]
+        query, own = followed if followed is not None else np.nonzero(near)
+        own = own + at
         # Row by row, so that equal vectors have equal scores.
         score = (vectors[own] * queries[query]).sum(1)
         query, own, score = (np.concatenate(both) for both in zip(best, (query, own, score)))
