@@ -81,9 +81,10 @@ class Landmarks:
         np.maximum.at(self.most, slot, weight)
 
     def values(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Indices of the words that may be near a landmark, and their kernel values, a row per word.
+        """Indices of the words that are near a landmark, and their kernel values, a row per word.
 
-        For the others, no landmark can reach ``LEAST_LIKENESS``, so their values count as nothing.
+        Words for which the sum over subsequences stays below ``LEAST_LIKENESS`` even with the best landmark
+        for each need no closer look.
         """
         word, slot, weight = subsequences(words)
         share = weight * self.most[slot]
@@ -95,7 +96,9 @@ class Landmarks:
         at = np.arange(count.sum()) + np.repeat(self.first[slot] - np.cumsum(count) + count, count)
         likeness = np.bincount(np.repeat(row, count) * self.count + self.mark[at], np.repeat(weight, count) * self.weight[at],
                                len(own) * self.count).reshape(len(own), self.count)
-        return own, likeness ** POWER
+        likeness[likeness < LEAST_LIKENESS] = 0
+        near = likeness.any(1)
+        return own[near], likeness[near] ** POWER
 
 
 class Machine(NamedTuple):
@@ -175,13 +178,17 @@ def train(texts_: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> M
     size, turn = np.linalg.eigh((between + between.T) / 2)
     good = size > 1e-3 * size[-1]
     whiten = (turn[:, good] / np.sqrt(size[good])).astype(np.float32)
-    mapped = np.zeros((len(names), whiten.shape[1]), np.float32)
+    # Words near no landmark share the first row.
+    place, rows, count = np.zeros(len(names), np.int32), [np.zeros((1, whiten.shape[1]), np.float32)], 1
     for at in range(0, len(names), 1000):
         own, values = kernel.values(names[at:at + 1000])
-        mapped[at + own] = values @ whiten
+        place[at + own] = count + np.arange(len(own))
+        count += len(own)
+        rows.append((values @ whiten).astype(np.float32))
+    mapped = np.concatenate(rows)
 
     def sentences(ids: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(mapped[ids], np.arange(0, len(ids), SENTENCE_WORDS)) if len(ids) else np.zeros((1, mapped.shape[1]), np.float32)
+        return np.add.reduceat(mapped[place[ids]], np.arange(0, len(ids), SENTENCE_WORDS)) if len(ids) else np.zeros((1, mapped.shape[1]), np.float32)
 
     random, guide = np.random.default_rng(5), np.maximum(marked, 0) * (seen[1] >= 3)
     some_clean = {i: (some := sentences(tokens[i]))[random.permutation(len(some))[:CLEAN_SENTENCES]] for i in np.flatnonzero(toxic == 0)}
