@@ -25,7 +25,7 @@ from starforge.llm.linear import fit_logistic, fit_svm, labelled_sample, probabi
 from starforge.llm.storage import texts
 
 # Most labelled documents that the machine is trained on, half of each class.
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2400
 LANDMARKS = 384
 LETTERS, SPAN, GAP_DISCOUNT = 4, 6, 0.5
 # The likeness of two words, 0 to 1, is raised to this power; below the least likeness it counts as none.
@@ -110,6 +110,15 @@ class Machine(NamedTuple):
     scale: np.ndarray
 
 
+def _sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the sentences of a document, from the values of its words; one of nothing without words."""
+    return np.add.reduceat(values, np.arange(0, len(values), SENTENCE_WORDS)) if len(values) else np.zeros((1, *values.shape[1:]))
+
+
+def _top(shares: np.ndarray, bias: float) -> np.ndarray:
+    return -np.sort(-np.concatenate([_sums(shares), np.zeros(TOP_SENTENCES)]))[:TOP_SENTENCES] + bias
+
+
 class Scorer:
     def __init__(self, machine: Machine, landmarks: Landmarks | None = None):
         self.machine, self.landmarks = machine, landmarks or Landmarks(machine.marks)
@@ -129,10 +138,7 @@ class Scorer:
                 known.clear()
                 new = words
             self._learn(list(dict.fromkeys(new)))
-        shares = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
-        scores = np.add.reduceat(shares, np.arange(0, len(words), SENTENCE_WORDS)) if words else shares
-        scores = np.concatenate([scores, np.zeros(TOP_SENTENCES)]) + self.machine.bias
-        return -np.sort(-scores)[:TOP_SENTENCES]
+        return _top(np.fromiter(map(known.__getitem__, words), np.float64, len(words)), self.machine.bias)
 
     def score(self, text: str) -> float:
         return float(probability(self.top_sentences(text) @ self.machine.scale[:-1] + self.machine.scale[-1]))
@@ -156,9 +162,8 @@ def train(texts_: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> M
     constant = Machine([], np.zeros(0), 0.0, np.array([0.0] * TOP_SENTENCES + [np.log(share / (1 - share))]))
     if not 0 < toxic.sum() < len(toxic):
         return constant
-    documents = [t.lower().split() for t in texts_]
     vocabulary: dict[str, int] = {}
-    tokens = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words], np.int64) for words in documents]
+    tokens = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in text.lower().split()], np.int32) for text in texts_]
     seen = {label: np.zeros(len(vocabulary)) for label in (0, 1)}
     for ids, label in zip(tokens, toxic):
         seen[int(label)][np.unique(ids)] += 1
@@ -187,34 +192,36 @@ def train(texts_: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> M
         rows.append((values @ whiten).astype(np.float32))
     mapped = np.concatenate(rows)
 
-    def sentences(ids: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(mapped[place[ids]], np.arange(0, len(ids), SENTENCE_WORDS)) if len(ids) else np.zeros((1, mapped.shape[1]), np.float32)
+    def sentence(ids: np.ndarray, at: int) -> np.ndarray:
+        return mapped[place[ids[at * SENTENCE_WORDS:(at + 1) * SENTENCE_WORDS]]].sum(0)
 
     random, guide = np.random.default_rng(5), np.maximum(marked, 0) * (seen[1] >= 3)
-    some_clean = {i: (some := sentences(tokens[i]))[random.permutation(len(some))[:CLEAN_SENTENCES]] for i in np.flatnonzero(toxic == 0)}
-
-    def fitted(documents_: np.ndarray) -> Machine:
-        clean = np.concatenate([some_clean[i] for i in documents_ if not toxic[i]])
-        bags = [tokens[i] for i in documents_ if toxic[i]]
-        first = [np.add.reduceat(guide[ids], np.arange(0, len(ids), SENTENCE_WORDS)).argmax() if len(ids) else 0 for ids in bags]
-        bags = [sentences(ids) for ids in bags]
-        picked = [some[at] for some, at in zip(bags, first)]
-        for _ in range(3):
-            x = np.concatenate([np.stack(picked), clean])
-            w = fit_svm(x, np.arange(len(x)) < len(picked), COST)
-            picked = [some[(some @ w[:-1]).argmax()] for some in bags]
-        return Machine(marks, whiten @ w[:-1], float(w[-1]), np.zeros(TOP_SENTENCES + 1))
+    some_clean = {i: np.stack([sentence(ids, at) for at in random.permutation(max(1, -(-len(ids) // SENTENCE_WORDS)))[:CLEAN_SENTENCES]])
+                  for i, ids in enumerate(tokens) if not toxic[i]}
+
+    def fitted(documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The machine's coefficients, and the share of each kind of word in a sentence's score."""
+        clean = np.concatenate([some_clean[i] for i in documents if not toxic[i]])
+        bags = [tokens[i] for i in documents if toxic[i]]
+        value = guide
+        for _ in range(4):
+            picked = np.stack([sentence(ids, int(_sums(value[ids]).argmax())) for ids in bags])
+            w = fit_svm(np.concatenate([picked, clean]), np.arange(len(picked) + len(clean)) < len(picked), COST)
+            value = (mapped @ w[:-1])[place]
+        return w, value
 
     # Each half of the documents is scored by a machine that has not seen it; that calibrates the one trained on all.
-    half = np.cumsum(np.where(toxic == 1, 1, 0)) * (toxic == 1) + np.cumsum(toxic == 0) * (toxic == 0)
+    half = np.where(toxic == 1, np.cumsum(toxic == 1), np.cumsum(toxic == 0)) % 2
     top = np.zeros((len(tokens), TOP_SENTENCES))
     for side in (0, 1):
-        inside, others = np.flatnonzero(half % 2 == side), np.flatnonzero(half % 2 != side)
+        inside = np.flatnonzero(half == side)
         if len(set(toxic[inside].tolist())) < 2:
             return constant
-        half_scorer = Scorer(fitted(inside), kernel)
-        top[others] = [half_scorer.top_sentences(texts_[i]) for i in others]
-    return fitted(np.arange(len(tokens)))._replace(scale=fit_logistic(top, toxic.astype(float), 0.1))
+        w, value = fitted(inside)
+        for i in np.flatnonzero(half != side):
+            top[i] = _top(value[tokens[i]], w[-1])
+    w, _ = fitted(np.arange(len(tokens)))
+    return Machine(marks, whiten @ w[:-1], float(w[-1]), fit_logistic(top, toxic.astype(float), 0.1))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
