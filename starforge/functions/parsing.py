@@ -17,13 +17,13 @@ from pyspark.sql.types import DecimalType
 from starforge.config import NULL_TOKENS
 
 # A plain decimal numeral: optional sign, digits, optionally a point and more digits.
-DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A whole number, where a zero fraction (17001.0) still counts as whole.
-WHOLE_NUMERAL = r"^([+-]?[0-9]+)(\.0+)?$"
+WHOLE_NUMERAL = r"^([+-]?[0-9]+)(\.0+)?\z"
 # Accepted invoice-time layouts: M/d/yyyy H:mm, M/d/yyyy H:mm:ss (one- or two-digit parts
 # besides the year) and yyyy-MM-dd HH:mm:ss.
-US_TIMESTAMP = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$"
-ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+US_TIMESTAMP = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?\z"
+ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIMESTAMP_SHAPE = "(" + US_TIMESTAMP + ")|(" + ISO_TIMESTAMP + ")"
 
 

@@ -37,12 +37,14 @@ def with_region(df: DataFrame, regions: DataFrame, config: StarConfig = DEFAULT_
 
 def enrich_staged(staged: DataFrame, regions: DataFrame, config: StarConfig = DEFAULT_CONFIG,
                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Derived columns over staged lines that still carry their wall-clock time.
+    """``with_region`` over ``derive_staged``."""
+    return with_region(derive_staged(staged, config), regions, config).select(*ENRICHED_COLUMNS, *keep)
 
-    ``keep`` names further input columns to pass through after the enriched ones.
-    """
+
+def derive_staged(staged: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Derived columns over staged lines that still carry their wall-clock time: all but the region."""
     cid = fill_customer_id(F.col("customer_id"), config.unknown_customer_id)
-    derived = staged.withColumns({
+    return staged.withColumns({
         "sale_date": sale_date(WALLCLOCK),
         "hour": clock_hour(WALLCLOCK),
         "minute": clock_minute(WALLCLOCK),
@@ -52,7 +54,6 @@ def enrich_staged(staged: DataFrame, regions: DataFrame, config: StarConfig = DE
         "customer_type": customer_type(cid, config.unknown_customer_id, config.unknown_customer_type,
                                        config.registered_customer_type),
     })
-    return with_region(derived, regions, config).select(*ENRICHED_COLUMNS, *keep)
 
 
 def enrich_lines(landing: DataFrame, regions: DataFrame | None = None, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -64,9 +65,8 @@ def enrich_lines(landing: DataFrame, regions: DataFrame | None = None, config: S
     return enrich_staged(staged, region_table(landing.sparkSession, regions, config), config)
 
 
-def enrich_all_lines(landing: DataFrame, regions: DataFrame | None = None,
-                     config: StarConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Enriched columns for every landing line, undated ones kept with a null ``sale_date``.
+def derive_all_lines(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched columns, but the region, for every landing line, undated ones kept with a null ``sale_date``.
 
     Writing this once and filtering the stored copy on ``sale_date`` parses each line once;
     filtering before the write would make the optimizer evaluate the time parser twice.
@@ -74,5 +74,4 @@ def enrich_all_lines(landing: DataFrame, regions: DataFrame | None = None,
     names further landing columns to pass through.
     """
     typed = typed_lines(landing, config, keep).withColumn("_id_missing", F.col("customer_id").isNull())
-    return enrich_staged(typed, region_table(landing.sparkSession, regions, config), config,
-                         keep=("_id_missing", *keep))
+    return derive_staged(typed, config).select(*(c for c in ENRICHED_COLUMNS if c != "region"), "_id_missing", *keep)

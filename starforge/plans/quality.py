@@ -7,7 +7,6 @@ key, or a short top list), so the suite can run every check as its own action.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,21 +186,19 @@ SUITE_SCHEMA = "check_name string, status string, row_count bigint, error string
 
 def run_checks(spark: SparkSession, star: StarTables,
                checks: Sequence[tuple[str, Callable[[StarTables], DataFrame]]] = VALIDATION_CHECKS) -> DataFrame:
-    """Run each check as its own action; a failure is reported and the rest still run.
+    """Run each check in order, as its own action; a failure is reported and the rest still run.
 
-    The checks are independent, so they are submitted from parallel threads; the outcomes
-    keep the order of ``checks``.
+    A check's few result rows are fetched, not only counted: for a count the optimizer would leave
+    out the sums and tests that the check is there for.
     """
     def outcome(name: str, check: Callable[[StarTables], DataFrame]) -> tuple:
         try:
-            return (name, "ok", int(check(star).count()), None)
+            return (name, "ok", len(check(star).collect()), None)
         except Exception as err:  # every failure becomes a reported outcome
             message = str(err).strip().splitlines()[0] if str(err).strip() else type(err).__name__
             return (name, "error", None, message)
 
-    with ThreadPoolExecutor(max_workers=max(1, len(checks))) as pool:
-        outcomes = list(pool.map(lambda c: outcome(*c), checks))
-    return spark.createDataFrame(outcomes, SUITE_SCHEMA)
+    return spark.createDataFrame([outcome(*check) for check in checks], SUITE_SCHEMA)
 
 
 METRIC_NAMES = (

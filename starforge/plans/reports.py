@@ -234,14 +234,15 @@ def top_products_per_region(star: StarTables, per_region: int = 3) -> DataFrame:
                  [_dim(star, "dim_customer", "customer_key", "region"),
                   _dim(star, "dim_product", "product_key", "stock_code")],
                  ["region", "stock_code"], [count_rows(), total("revenue", "gross_amount")])
-    ranked = out.withColumn(
+    # Ties are those of the amounts as shown.
+    ranked = out.withColumn("revenue", money("revenue")).withColumn(
         "rank",
         F.row_number().over(Window.partitionBy("region").orderBy(F.col("revenue").desc_nulls_last(),
                                                                  F.col("stock_code").asc())),
     )
     # A rank filter lets Spark cut each region to its top rows before the window's shuffle.
     return (ranked.where(F.col("rank") <= per_region)
-            .select("region", "rank", "stock_code", "line_count", money("revenue").alias("revenue"))
+            .select("region", "rank", "stock_code", "line_count", "revenue")
             .orderBy("region", "rank"))
 
 

@@ -30,8 +30,8 @@ LANDING_ROW_COLUMNS = ("path", "record_no", "src_seq", *SOURCE_COLUMNS)
 
 
 def trim_name(c: Column) -> Column:
-    """A header name without surrounding white space (inner spaces and case are kept)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """A header name without surrounding white space, no-break spaces included (inner spaces and case are kept)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
 
 
 def trimmed_header(header: Column) -> Column:

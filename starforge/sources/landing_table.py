@@ -10,7 +10,13 @@ REGIONS_SCHEMA = "country string, region string"
 
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Landing invoice lines: src_file, src_line, landed_at and the eight text fields."""
+    """Landing invoice lines: src_file, src_line, landed_at and the eight text fields.
+
+    A table that lacks one of the columns is refused; read with a schema, it would come out as nulls.
+    """
+    stored = spark.read.parquet(path).columns
+    if missing := [name for name in LANDING_SCHEMA.fieldNames() if name not in stored]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return spark.read.schema(LANDING_SCHEMA).parquet(path)
 
 

@@ -6,13 +6,14 @@ import io
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.utils import CapturedException
 
 from starforge import jobs
 from starforge.config import NULL_TOKENS, SOURCE_COLUMNS
 from starforge.sources.csv_files import csv_file_records
 from starforge.sources.extract import extract_landing, load_landing_csv
-from starforge.sources.landing_files import column_check, header_fields
+from starforge.sources.landing_files import column_check, header_fields, trimmed_header
 
 FILES_SCHEMA = "path string, modificationTime timestamp_ntz, length bigint, content binary"
 
@@ -101,3 +102,12 @@ def test_header_after_blank_lines(spark):
     header = csv_file_headers(_files(spark, body)).collect()[0].header
     assert header == HEADER.decode().split(",")
     assert csv_file_records(_files(spark, body)).collect()[0].header == header
+
+
+def test_stray_quotes_carriage_returns_and_no_break_spaces(spark):
+    # A made-up file.
+    content = 'a,\u00a0b\u00a0\r\nSIGN 7" OAK,1\none\rline,"x, ""y"""\n"z"\n'.encode("latin-1")
+    files = spark.createDataFrame([("f", bytearray(content))], "path string, content binary")
+    row = csv_file_records(files).select(trimmed_header(F.col("header")).alias("header"), "records").first()
+    assert row.header == ["a", "b"]
+    assert [r.fields for r in row.records] == [['SIGN 7" OAK', "1"], ["one\rline", 'x, "y"'], ["z"]]

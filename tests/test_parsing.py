@@ -78,3 +78,9 @@ def test_decimal_parser_matches_python_decimal(spark):
     rows = df.select("v", parse_decimal("v", 12, 3).alias("q")).collect()
     for row in rows:
         assert row.q == _expected_decimal(row.v, 12, 3), row.v
+
+
+def test_text_with_a_final_line_break_is_no_number_or_time(spark):
+    row = spark.createDataFrame([("12\n", "1/2/2023 3:04\n", "2023-01-02 03:04:05\n")], "n string, us string, iso string").select(
+        parse_decimal("n", 12, 3), parse_whole_number("n"), parse_wallclock("us"), parse_wallclock("iso")).first()
+    assert list(row) == [None] * 4
