@@ -35,13 +35,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     Rows that share an id are told apart by their text, the least hash first; a row without an id comes
     last. Of rows with equal id and text one stays.
     """
-    row = F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash")
     grouped = keep(simhash.groups(docs), "groups")
-    first = (grouped.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*row)).alias("first"))
-             .where("n > 1").select("component", F.struct("first.*").alias("first")))
-    members = grouped.join(first, "component").select("doc_id", "text_hash", (F.struct(*row) == F.col("first")).alias("stays"))
-    dropped = members.where(~F.col("stays")).select("doc_id", "text_hash").distinct()
-    repeated = members.where("stays").groupBy("doc_id", "text_hash").count().where("count > 1").drop("count")
+    # Only rows with their group's least id can stay, so a large group is never brought together.
+    least_id = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    leading = grouped.where(least_id).groupBy("component", "doc_id", "text_hash").count()
+    shared = (leading.groupBy("component").agg(F.min("text_hash").alias("first"), F.count(F.lit(1)).alias("texts"))
+              .where("texts > 1").select("component", "first"))
+    further = leading.join(shared, "component").where("text_hash > first")
+    dropped = grouped.where(~least_id).select("doc_id", "text_hash").union(further.select("doc_id", "text_hash"))
+    repeated = leading.where("count > 1").select("doc_id", "text_hash")
 
     def joined(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
         same_text = F.xxhash64(F.coalesce(rows["text"], F.lit(""))) == listed["text_hash"]

@@ -24,3 +24,11 @@ def test_one_document_of_each_group_stays(spark, data_dir):
     assert [r.doc_id for r in left if not r.text] == [3]
     assert simhash.groups(docs).count() == len(rows)
     assert corpus_pipeline.distinct_documents(spark, docs.limit(0), data_dir).count() == 0
+
+
+def test_one_of_several_copies_with_the_least_id_stays(spark, data_dir):
+    rows = [(7, "one two three four"), (7, "One two three four"), (7, "ONE two three four"), (8, "one two three four"), (None, "one two three four"),
+            (9, "quite another text"), (9, "and a third one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.distinct_documents(spark, docs, data_dir).collect()
+    assert sorted(r.doc_id for r in left) == [7, 9, 9]
