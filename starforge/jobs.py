@@ -8,6 +8,7 @@ the last complete publish, so a run of many reports pays for one build.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from starforge.config import DEFAULT_CONFIG, StarConfig
 from starforge.plans import lines, quality, reports, staging
 from starforge.plans.enrich import enrich_lines as _enrich_lines
-from starforge.plans.enrich import region_table
+from starforge.plans.enrich import derive_lines, region_table
 from starforge.plans.star import build_star
 from starforge.plans.tables import StarTables
 from starforge.session import default_warehouse, spread
@@ -39,8 +40,8 @@ def regions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_country_regions(spark, table_path(source_dir, "country_regions"))
 
 
-def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Identity of the landing inputs: a hash over every input file's path, size and time.
+def source_fingerprint(spark: SparkSession, source_dir: str, config: StarConfig = DEFAULT_CONFIG) -> str:
+    """Identity of what a star is built from: a hash over every input file's path, size and time, and one of the configuration.
 
     Only file listings are read (the binary content column is pruned), and the hash is one
     aggregate value, however many files there are.
@@ -51,7 +52,7 @@ def source_fingerprint(spark: SparkSession, source_dir: str) -> str:
         F.count(F.lit(1)).alias("n"),
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
     ).collect()[0]
-    return f"{source_dir.rstrip('/')}|{row['n']}|{row['h']}"
+    return f"{source_dir.rstrip('/')}|{row['n']}|{row['h']}|{hashlib.sha1(repr(config).encode('utf-8')).hexdigest()[:12]}"
 
 
 def publish(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
@@ -65,7 +66,7 @@ def _build_and_publish(spark: SparkSession, source_dir: str, warehouse_dir: str
     target = warehouse_dir or default_warehouse(spark, source_dir)
     _OPENED.pop((spark.sparkContext.applicationId, target), None)
     star = build_star(landing(spark, source_dir, spread_small=False), regions(spark, source_dir), config)
-    manifest = warehouse.publish_tables(star.tables(), target, source_fingerprint(spark, source_dir))
+    manifest = warehouse.publish_tables(star.tables(), target, source_fingerprint(spark, source_dir, config))
     return manifest, star.line_counts
 
 
@@ -77,7 +78,7 @@ def published_star(spark: SparkSession, source_dir: str, warehouse_dir: str | No
                    config: StarConfig = DEFAULT_CONFIG) -> StarTables:
     """The stored star for ``source_dir``, (re)built first if missing or out of date."""
     target = warehouse_dir or default_warehouse(spark, source_dir)
-    fingerprint = source_fingerprint(spark, source_dir)
+    fingerprint = source_fingerprint(spark, source_dir, config)
     key = (spark.sparkContext.applicationId, target)
     if key in _OPENED and _OPENED[key][0] == fingerprint:
         return _OPENED[key][1]
@@ -200,11 +201,11 @@ def country_region_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lines.invoice_totals(enrich_lines(spark, source_dir))
+    return lines.invoice_totals(derive_lines(landing(spark, source_dir)))
 
 
 def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lines.approx_monthly_active_customers(enrich_lines(spark, source_dir))
+    return lines.approx_monthly_active_customers(derive_lines(landing(spark, source_dir)))
 
 
 def customers_with_several_countries(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from starforge.config import DEFAULT_CONFIG, StarConfig
 from starforge.functions.calendar import calendar_columns, day_part
 from starforge.operators.dedup import keep_last
 from starforge.operators.keys import Numbered, rank_small, sequence_rows
+from starforge.plans.enrich import with_region
 from starforge.plans.staging import ORDER_COLUMNS
 from starforge.session import materialize_counted
 
@@ -70,9 +71,13 @@ def dim_product(staged: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> Numbe
     return Numbered(numbered.df.select(*DIM_PRODUCT_COLUMNS), numbered.rows)
 
 
-def dim_customer(enriched: DataFrame) -> Numbered:
+def dim_customer(enriched: DataFrame, regions: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> Numbered:
     """One row per customer id (anonymous lines share the unknown id), with its last line's
-    type, country and region; keys follow the numeric order of the ids."""
-    last = keep_last(enriched, ["customer_id"], ORDER_COLUMNS, ["customer_type", "country", "region"])
-    numbered = sequence_rows(last, ["customer_id"], "customer_key", label="dim_customer")
+    type and country; keys follow the numeric order of the ids.
+
+    The region is looked up once per customer. A country listed twice takes its first region by name.
+    """
+    last = keep_last(enriched, ["customer_id"], ORDER_COLUMNS, ["customer_type", "country"])
+    once = regions.groupBy("country").agg(F.min("region").alias("region"))
+    numbered = sequence_rows(with_region(last, once, config), ["customer_id"], "customer_key", label="dim_customer")
     return Numbered(numbered.df.select(*DIM_CUSTOMER_COLUMNS), numbered.rows)

@@ -65,6 +65,12 @@ def enrich_lines(landing: DataFrame, regions: DataFrame | None = None, config: S
     return enrich_staged(staged, region_table(landing.sparkSession, regions, config), config)
 
 
+def derive_lines(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``enrich_lines`` without the region, for what does not report it."""
+    derived = derive_staged(stage_with_wallclock(landing, config), config)
+    return derived.select(*(c for c in ENRICHED_COLUMNS if c != "region"))
+
+
 def derive_all_lines(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched columns, but the region, for every landing line, undated ones kept with a null ``sale_date``.
 

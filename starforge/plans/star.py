@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starforge.config import DEFAULT_CONFIG, STAR_TABLES, StarConfig
 from starforge.operators.keys import Numbered, number_in_partition_order, range_partitions
 from starforge.plans import dimensions
-from starforge.plans.enrich import derive_all_lines, region_table, with_region
+from starforge.plans.enrich import derive_all_lines, region_table
 from starforge.plans.fact import fact_sales
 
 
@@ -70,21 +70,18 @@ def build_star(landing: DataFrame, regions: DataFrame | None = None, config: Sta
     kept = counted.where(dated & (F.col(_BARRIER) >= 0)).drop(_BARRIER, _TIE, "_id_missing")
     numbered = number_in_partition_order(kept, LINE_KEY, label="enriched_lines")
     line_counts = {k: int(v) for k, v in obs.get.items()}
-    # Only customers have a region, so only their lines are looked up.
-    regional = with_region(numbered.df, region_table(landing.sparkSession, regions, config), config)
-    star = build_star_from_enriched(numbered.df, config, line_key=LINE_KEY, lines=numbered.rows, customer_lines=regional)
+    star = build_star_from_enriched(numbered.df, region_table(landing.sparkSession, regions, config), config,
+                                    line_key=LINE_KEY, lines=numbered.rows)
     star.line_counts = line_counts
     return star
 
 
-def build_star_from_enriched(enriched: DataFrame, config: StarConfig = DEFAULT_CONFIG, *,
-                             line_key: str | None = None, lines: int | None = None,
-                             customer_lines: DataFrame | None = None) -> Star:
-    """The four dimensions and the fact from already enriched lines.
+def build_star_from_enriched(enriched: DataFrame, regions: DataFrame, config: StarConfig = DEFAULT_CONFIG, *,
+                             line_key: str | None = None, lines: int | None = None) -> Star:
+    """The four dimensions and the fact from already enriched lines and the country -> region table.
 
     ``line_key`` names a column already holding each line's 1..N position in source order
-    (with ``lines`` its count); without it the fact is numbered here. ``customer_lines`` are
-    the same lines with their region, where ``enriched`` has none.
+    (with ``lines`` its count); without it the fact is numbered here.
     """
     # The four dimensions are independent Spark jobs; submitting them from parallel threads
     # lets the scheduler overlap their stages.
@@ -92,7 +89,7 @@ def build_star_from_enriched(enriched: DataFrame, config: StarConfig = DEFAULT_C
         d_date = pool.submit(dimensions.dim_date, enriched)
         d_time = pool.submit(dimensions.dim_time, enriched, config)
         d_product = pool.submit(dimensions.dim_product, enriched, config)
-        d_customer = pool.submit(dimensions.dim_customer, enriched if customer_lines is None else customer_lines)
+        d_customer = pool.submit(dimensions.dim_customer, enriched, regions, config)
         d_date, d_time, d_product, d_customer = (f.result() for f in (d_date, d_time, d_product, d_customer))
     fact = fact_sales(enriched, d_date, d_time, d_product, d_customer, line_key=line_key, lines=lines)
     return Star(d_date, d_time, d_product, d_customer, fact)

@@ -1,25 +1,25 @@
 """The published warehouse: star tables as Parquet folders plus a manifest written last.
 
-Layout under the warehouse folder: one folder per table (``dim_date`` ... ``fact_sales``)
-and ``_manifest``. Publishing first marks the manifest incomplete, replaces the tables one
-by one, and only then writes the complete manifest with the row counts observed during
-the writes. Keys are reassigned on every build, so a half-replaced star is inconsistent;
-readers therefore refuse a warehouse whose manifest is missing or incomplete.
+Each publish writes its tables to a new folder ``<run id>/`` below the warehouse folder and then
+appends its rows to ``_manifest``. Readers take the latest run whose rows are complete, so a star
+that is already open stays readable during a publish, and one that stops midway changes nothing.
+Folders of earlier runs are left in place; remove them once nobody reads them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.config import STAR_TABLES, TABLE_LABELS
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "table_name string, row_count bigint, run_id string, complete boolean, source string"
+MANIFEST_SCHEMA = "table_name string, row_count bigint, run_id string, published_ns bigint, source string"
 
 
 class WarehouseNotReady(RuntimeError):
@@ -33,56 +33,51 @@ def write_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def _write_manifest(spark: SparkSession, warehouse_dir: str, counts: Mapping[str, int | None],
-                    run_id: str, complete: bool, source: str) -> DataFrame:
-    rows = [(name, counts.get(name), run_id, complete, source) for name in STAR_TABLES]
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").json(f"{warehouse_dir}/{MANIFEST}")
-    return manifest
-
-
 def publish_tables(tables: Mapping[str, DataFrame], warehouse_dir: str, source: str = "") -> DataFrame:
-    """Write the five star tables in order, replacing earlier ones, then the manifest.
+    """Write the five star tables in order to a new folder, then their manifest.
 
     Returns the manifest as (table_name, row_count).
     """
     spark = next(iter(tables.values())).sparkSession
     run_id = uuid.uuid4().hex
-    _write_manifest(spark, warehouse_dir, {}, run_id, False, source)
-    counts = {name: write_table(tables[name], f"{warehouse_dir}/{name}") for name in STAR_TABLES}
-    _write_manifest(spark, warehouse_dir, counts, run_id, True, source)
+    counts = {name: write_table(tables[name], f"{warehouse_dir}/{run_id}/{name}") for name in STAR_TABLES}
+    rows = [(name, counts[name], run_id, time.time_ns(), source) for name in STAR_TABLES]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{warehouse_dir}/{MANIFEST}")
     return read_manifest(spark, warehouse_dir)
 
 
-def read_manifest(spark: SparkSession, warehouse_dir: str, *, full: bool = False) -> DataFrame:
-    """The manifest of a complete warehouse; raises ``WarehouseNotReady`` otherwise."""
+def _latest_run(spark: SparkSession, warehouse_dir: str) -> list[Row]:
+    """The manifest rows of the latest complete publish, in table order; raises ``WarehouseNotReady`` without one."""
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{warehouse_dir}/{MANIFEST}")
-        rows = manifest.collect()
+        complete = (manifest.groupBy("run_id").agg(F.max("published_ns").alias("at"), F.collect_list(F.struct("*")).alias("rows"))
+                    .where(F.array_size(F.array_distinct("rows.table_name")) == len(STAR_TABLES)))
+        latest = complete.orderBy(F.desc("at")).select("rows").first()
     except AnalysisException as err:
         raise WarehouseNotReady(f"no manifest in {warehouse_dir}") from err
-    names = {r["table_name"] for r in rows}
-    if names != set(STAR_TABLES) or not all(r["complete"] for r in rows) or len({r["run_id"] for r in rows}) != 1:
+    if latest is None:
         raise WarehouseNotReady(f"manifest in {warehouse_dir} is incomplete")
-    ordered = spark.createDataFrame(
-        [tuple(r) for r in sorted(rows, key=lambda r: STAR_TABLES.index(r["table_name"]))], MANIFEST_SCHEMA
-    )
-    return ordered if full else ordered.select("table_name", "row_count")
+    return sorted(latest["rows"], key=lambda r: STAR_TABLES.index(r["table_name"]))
+
+
+def read_manifest(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """(table_name, row_count) of the latest complete publish; raises ``WarehouseNotReady`` without one."""
+    rows = [(r["table_name"], r["row_count"]) for r in _latest_run(spark, warehouse_dir)]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 def manifest_source(spark: SparkSession, warehouse_dir: str) -> str | None:
     """The source fingerprint the complete warehouse was built from, or None."""
     try:
-        rows = read_manifest(spark, warehouse_dir, full=True).select("source").distinct().collect()
+        return _latest_run(spark, warehouse_dir)[0]["source"]
     except WarehouseNotReady:
         return None
-    return rows[0]["source"] if len(rows) == 1 else None
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    """The stored star tables by name, after checking the manifest."""
-    read_manifest(spark, warehouse_dir)
-    return {name: spark.read.parquet(f"{warehouse_dir}/{name}") for name in STAR_TABLES}
+    """The star tables of the latest complete publish, by name."""
+    return {r["table_name"]: spark.read.parquet(f"{warehouse_dir}/{r['run_id']}/{r['table_name']}")
+            for r in _latest_run(spark, warehouse_dir)}
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

@@ -2,7 +2,7 @@
 
 State kept beside the published tables in the warehouse folder:
 
-* ``_lines/run_id=<id>`` - the enriched lines each run added (written once per run);
+* ``_lines/run_id=<id>`` - the enriched lines each run added (written once per run), without regions;
 * ``_runs`` - the commit log: one row per successful run with the last ``landed_at`` it
   handled, appended only after that run's tables were written.
 
@@ -11,7 +11,8 @@ cut-off (rows with equal ``landed_at`` always travel together), stores their enr
 rebuilds the dimensions and fact from the lines of all committed runs plus its own, publishes
 them (manifest last) and then commits. Lines of a run that stopped before committing are
 ignored by every later run, so a restart neither skips nor repeats rows; a rerun with
-nothing new changes nothing. Keys are dense ranks over everything seen so far, so they may
+nothing new changes nothing, unless the country -> region table has changed: then the star is
+built again with it. Keys are dense ranks over everything seen so far, so they may
 move between runs, and after the last run the tables equal a full rebuild.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.config import DEFAULT_CONFIG, StarConfig
-from starforge.plans.enrich import enrich_lines
+from starforge.plans.enrich import derive_lines, region_table
 from starforge.plans.star import build_star_from_enriched
 from starforge.session import spread
 from starforge.sources import warehouse
@@ -52,6 +53,12 @@ def _wallclock_literal(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def _mapping_source(regions: DataFrame, config: StarConfig) -> str:
+    """What a refreshed star's manifest names as its source: the region mapping that it was built with."""
+    row = regions.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("country", "region")).alias("h")).first()
+    return f"incremental:{row['n']}|{row['h']}|{config.default_region}"
+
+
 def refresh_star(spark: SparkSession, landing: DataFrame, regions: DataFrame | None, warehouse_dir: str,
                  cutoff: dt.datetime | None = None, config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
     """One refresh run up to ``cutoff`` (inclusive; None takes everything landed).
@@ -66,17 +73,23 @@ def refresh_star(spark: SparkSession, landing: DataFrame, regions: DataFrame | N
         window = window & (F.col("landed_at") <= _wallclock_literal(cutoff))
     batch = landing.where(window)
     stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("to_mark")).collect()[0]
-    if stats["n"] == 0:
+    keep = [r["run_id"] for r in committed_runs(spark, warehouse_dir)]
+    mapping = region_table(spark, regions, config)
+    source = _mapping_source(mapping, config)
+    if stats["n"] == 0 and (not keep or warehouse.manifest_source(spark, warehouse_dir) == source):
         return warehouse.read_manifest(spark, warehouse_dir)
 
     run_id = uuid.uuid4().hex
     lines_root = f"{warehouse_dir}/_lines"
-    enrich_lines(spread(batch, "src_file", "src_line"), regions, config).write.mode("overwrite").parquet(f"{lines_root}/run_id={run_id}")
-    keep = [r["run_id"] for r in committed_runs(spark, warehouse_dir)] + [run_id]
+    if stats["n"]:
+        derive_lines(spread(batch, "src_file", "src_line"), config).write.parquet(f"{lines_root}/run_id={run_id}")
+        keep.append(run_id)
     lines = spark.read.parquet(lines_root).where(F.col("run_id").isin(keep)).drop("run_id")
 
-    star = build_star_from_enriched(lines, config)
-    manifest = warehouse.publish_tables(star.tables(), warehouse_dir, f"incremental:{run_id}")
+    star = build_star_from_enriched(lines, mapping, config)
+    manifest = warehouse.publish_tables(star.tables(), warehouse_dir, source)
+    if not stats["n"]:
+        return manifest
     commit = spark.createDataFrame([(run_id, mark, stats["to_mark"], int(stats["n"]))], RUNS_SCHEMA)
     commit.coalesce(1).write.mode("append").json(f"{warehouse_dir}/_runs")
     return manifest

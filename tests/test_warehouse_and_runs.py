@@ -13,7 +13,7 @@ from starforge.plans.star import build_star
 from starforge.plans.tables import StarTables
 from starforge.sources.csv_files import csv_file_records
 from starforge.sources.landing_files import as_invoice_lines, landing_rows
-from starforge.sources.warehouse import WarehouseNotReady, open_warehouse, publish_tables
+from starforge.sources.warehouse import MANIFEST_SCHEMA, WarehouseNotReady, open_warehouse, publish_tables
 from starforge.streaming import incremental
 from starforge.streaming.csv_landing import read_landing_table, start_csv_landing
 from starforge.streaming.daily_sales import read_daily_sales, start_daily_sales
@@ -40,15 +40,24 @@ def _tables(spark, folder):
 def test_reader_refuses_missing_or_incomplete_manifest(spark, scratch, edge_lines):
     with pytest.raises(WarehouseNotReady):
         open_warehouse(spark, scratch + "/nothing")
-    star = build_star(edge_lines)
-    publish_tables(star.tables(), scratch + "/wh")
-    spark.createDataFrame([("dim_date", 4, "r", False, "")],
-                          "table_name string, row_count bigint, run_id string, complete boolean, source string") \
-        .write.mode("overwrite").json(scratch + "/wh/_manifest")
+    spark.createDataFrame([("dim_date", 4, "r", 1, "")], MANIFEST_SCHEMA).write.json(scratch + "/wh/_manifest")
     with pytest.raises(WarehouseNotReady):
         open_warehouse(spark, scratch + "/wh")
 
 
+def test_an_open_star_survives_a_new_and_a_stopped_publish(spark, scratch, edge_lines):
+    tables = build_star(edge_lines).tables()
+    publish_tables(tables, scratch + "/wh")
+    opened = open_warehouse(spark, scratch + "/wh")["fact_sales"]
+    before = sorted(map(tuple, opened.collect()))
+    publish_tables(tables | {"fact_sales": tables["fact_sales"].limit(1)}, scratch + "/wh")
+    assert sorted(map(tuple, opened.collect())) == before
+    broken = tables["fact_sales"].withColumn("quantity", F.raise_error(F.lit("made-up failure")).cast("decimal(12,3)"))
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_tables(tables | {"fact_sales": broken}, scratch + "/wh")
+    assert open_warehouse(spark, scratch + "/wh")["fact_sales"].count() == 1
+
+
 def test_validation_suite_reports_a_failing_check_and_goes_on(spark, edge_lines):
     star = build_star(edge_lines)
     tables = StarTables(star.tables(), star.counts())
@@ -79,6 +88,12 @@ def test_incremental_runs_with_a_stop_equal_a_full_build(spark, scratch, edge_li
     incremental.refresh_star(spark, edge_lines, None, inc)
     assert _tables(spark, inc) == before
     assert len(incremental.committed_runs(spark, inc)) == 2
+    # A changed mapping reaches customers whose lines were stored by earlier runs.
+    moved = spark.createDataFrame([("United Kingdom", "Islands"), ("France", "Mainland")], "country string, region string")
+    incremental.refresh_star(spark, edge_lines, moved, inc)
+    publish_tables(build_star(edge_lines, moved).tables(), full)
+    assert _tables(spark, inc) == _tables(spark, full) != before
+    assert len(incremental.committed_runs(spark, inc)) == 2
 
 
 def test_daily_sales_stream_survives_restarts(spark, scratch, edge_lines):
