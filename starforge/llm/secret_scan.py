@@ -16,12 +16,16 @@ from starforge.llm.storage import texts
 
 
 class Rule(NamedTuple):
-    """``pattern`` finds spans; one is kept if the pattern's ``group`` has ``least`` characters."""
+    """``pattern`` finds spans; one is kept if the pattern's ``group`` has ``least`` characters.
+
+    A kept span also takes in what ``rest`` matches right behind it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
+    rest: str = ""
 
 
 BASE_RULES = (
@@ -29,8 +33,12 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-# The header line of a private key in PEM form.
-RULES = (*BASE_RULES, Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"))
+# What follows the header line of a private key in PEM form: all up to its last line, however the lines are
+# indented, quoted or escaped. A key that is cut off has no last line; then its headers and base64 lines.
+KEY_BODY = (r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+            r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+(?:[^A-Za-z0-9+/=]{0,40}+[A-Za-z0-9+/=]{16,}+)*+"
+            r"(?:(?:\s*?[\r\n]|\\+[nr])\s*+[A-Za-z0-9+/=]++)?")
+RULES = (*BASE_RULES, Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_BODY))
 MASK = "[secret]"
 SCAN_SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
 
@@ -40,14 +48,20 @@ class Scanner:
         self.rules = rules
         self.automaton = Automaton([r.pattern for r in rules])
         self.checks = [re.compile(r.pattern.encode("ascii")) if r.group else None for r in rules]
+        self.rests = [re.compile(r.rest.encode("ascii")) if r.rest else None for r in rules]
 
     def _kept(self, rule: int, span: bytes) -> bool:
         check, of = self.checks[rule], self.rules[rule]
         return len(check.fullmatch(span)[of.group] if check else span) >= of.least
 
+    def _end(self, rule: int, data: bytes, end: int) -> int:
+        rest = self.rests[rule]
+        return found.end() if rest and (found := rest.match(data, end)) else end
+
     def spans(self, data: bytes) -> list[tuple[int, int, int]]:
         """(start, rule, end) of each secret, in characters, in order."""
-        found = sorted((start, rule, end) for rule, start, end in self.automaton.find(data) if self._kept(rule, data[start:end]))
+        found = sorted((start, rule, self._end(rule, data, end)) for rule, start, end in self.automaton.find(data)
+                       if self._kept(rule, data[start:end]))
         if not found or data.isascii():
             return found
         place, at, chars = {}, 0, 0
