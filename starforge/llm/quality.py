@@ -3,14 +3,15 @@
 One reads the text (which kinds of characters follow each other, how varied the words are), the other
 what is known about the page (language, source, length, lines). Both start from the labelled
 documents. In each round, either labels the unlabelled documents it is surest of and hands them to the
-other as further examples. In the end both are calibrated on labelled documents they were not fitted on, and
+other as further examples. All documents without a label take part: they are scored where they lie, and
+only sums over them reach the driver. In the end both are calibrated on labelled documents they were not fitted on, and
 their joint probability scores every document.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.linear import fit_logistic, labelled_sample, probability, with_bias
+from starforge.llm.storage import keep
 
-# Most labelled, and most unlabelled, documents that take part in training.
-TRAINING_ROWS, POOL_ROWS = 3000, 2000
+# Most labelled documents that take part in training.
+TRAINING_ROWS = 3000
 ROUNDS, EXCHANGED_SHARE, SURE = 3, 0.1, 0.95
+# What a document labelled by the other view weighs, and what all of them weigh at most for each labelled one.
+TAUGHT_WEIGHT, RIDGE = 0.5, 0.3
+# Scores that differ by less count as equal; then a hash decides which documents are handed over.
+EQUAL = 1e-6
+# More partial sums than this are added up on executors first.
+DIRECT_SUMS = 64
 KEEP_FROM = 0.3
 NAME_SLOTS = 32
 SCORE_SCHEMA = "content double, metadata double, score double"
@@ -85,8 +93,127 @@ def features(rows: Iterator[tuple]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(content), np.array(metadata)
 
 
-def train(labelled: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> Model:
-    """Co-trains on the two views of labelled documents (``good``: 1 or 0) and of a pool without labels."""
+class Exchange(NamedTuple):
+    """One round: the views' coefficients, and per view up to and from which score a document is handed over as bad and good."""
+
+    weights: list[np.ndarray]
+    limits: list[tuple[float, float]]
+
+
+def _guesses(views: list[np.ndarray], tie: np.ndarray, weights: list[np.ndarray]) -> list[np.ndarray]:
+    return [with_bias(view) @ w + EQUAL * tie for view, w in zip(views, weights)]
+
+
+def _taught(views: list[np.ndarray], tie: np.ndarray, exchanges: list[Exchange]) -> list[np.ndarray]:
+    """What each view was told about documents: 1, 0, or -1 for nothing. The first label stays."""
+    told = [np.full(len(tie), -1) for _ in views]
+    for weights, limits in exchanges:
+        for other, guess, (bad, good) in zip(reversed(told), _guesses(views, tie, weights), limits):
+            free = other < 0
+            other[free & (guess >= good)] = 1
+            other[free & (guess <= bad)] = 0
+    return told
+
+
+class Pool:
+    """The unlabelled documents, with both views of each stored once."""
+
+    def __init__(self, docs: DataFrame, labelled: DataFrame):
+        """``docs`` has doc_id, text, lang and source; those whose id is in ``labelled`` are left out."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 500):
+                    doc_id, tie, *columns = batch.slice(at, 500).columns
+                    views = np.concatenate(features(zip(*(c.to_pylist() for c in columns))), axis=1).astype(np.float32)
+                    yield pa.RecordBatch.from_arrays([doc_id, tie, pa.array([v.tobytes() for v in views], pa.binary())],
+                                                     names=["doc_id", "tie", "views"])
+
+        tie = F.xxhash64("doc_id", "text") / F.lit(2.0 ** 63)
+        rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), tie.alias("tie"), "text", "lang", "source")
+        viewed = rows.mapInArrow(run, "doc_id long, tie double, views binary").join(labelled.select("doc_id"), "doc_id", "left_anti")
+        self.rows = keep(viewed.select("tie", "views"), "quality-pool")
+        self.count = self.rows.count()
+        self.parts = self.rows.sparkSession.sparkContext.defaultParallelism
+
+    def _map(self, function, schema: str) -> DataFrame:
+        """The batches that ``function`` makes of an iterator over (views, tie)."""
+        split = len(content_features(""))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def read():
+                for batch in batches:
+                    if batch.num_rows:
+                        both = np.frombuffer(b"".join(batch.column("views").to_pylist()), np.float32).reshape(batch.num_rows, -1)
+                        yield [both[:, :split], both[:, split:]], batch.column("tie").to_numpy()
+            yield from function(read())
+
+        return self.rows.coalesce(self.parts).mapInArrow(run, schema)
+
+    def limits(self, weights: list[np.ndarray], exchanges: list[Exchange], told: list[int], good: float) -> list[tuple[float, float]]:
+        """Per view the scores beyond which it hands over its share of documents, if it is sure enough of them.
+
+        ``told`` is how many documents either view was told about, ``good`` the share of good ones to keep to.
+        """
+        def run(read):
+            for views, tie in read:
+                free = [other < 0 for other in reversed(_taught(views, tie, exchanges))]
+                yield pa.RecordBatch.from_arrays([pa.array(g, pa.float64(), mask=~f) for g, f in zip(_guesses(views, tie, weights), free)],
+                                                 names=["content", "metadata"])
+
+        shares = [min(1.0, EXCHANGED_SHARE * self.count / max(1, self.count - n)) for n in reversed(told)]
+        found = self._map(run, "content double, metadata double").agg(*[
+            F.percentile_approx(name, [share * (1 - good), 1 - share * good]) for name, share in zip(("content", "metadata"), shares)]).first()
+        sure = float(np.log(SURE / (1 - SURE)))
+        return [(min(-sure, cuts[0]), max(sure, cuts[1])) if cuts else (-np.inf, np.inf) for cuts in found]
+
+    def sums(self, weights: list[np.ndarray], exchanges: list[Exchange]) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """Per view the number of documents it was told about, and the gradient and Hessian of their logistic loss."""
+        sizes = [len(w) for w in weights]
+
+        def run(read):
+            total = [np.zeros((n + 1, n + 1)) for n in sizes]
+            for views, tie in read:
+                for out, view, label, w in zip(total, views, _taught(views, tie, exchanges), weights):
+                    known = label >= 0
+                    x = with_bias(view[known])
+                    p = probability(x @ w)
+                    out[:-1, :-1] += (x * (p * (1 - p))[:, None]).T @ x
+                    out[-1, :-1] += x.T @ (p - label[known])
+                    out[-1, -1] += known.sum()
+            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([t.ravel() for t in total]).tobytes()], pa.binary())], names=["sums"])
+
+        def add(batches):
+            total = sum(np.frombuffer(value.as_py()) for batch in batches for value in batch.column("sums"))
+            if np.ndim(total):
+                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
+        parts = self._map(run, "sums binary")
+        if self.parts > DIRECT_SUMS:
+            parts = parts.repartition(DIRECT_SUMS // 4).mapInArrow(add, "sums binary")
+        total = sum(np.frombuffer(row.sums) for row in parts.toLocalIterator())
+        cut = (sizes[0] + 1) ** 2
+        tables = [part.reshape(n + 1, n + 1) for part, n in zip((total[:cut], total[cut:]), sizes)]
+        return [(int(t[-1, -1]), t[-1, :-1], t[:-1, :-1]) for t in tables]
+
+
+def _refit(labelled: list[np.ndarray], good: np.ndarray, pool: Pool, weights: list[np.ndarray],
+           exchanges: list[Exchange]) -> tuple[list[np.ndarray], list[int]]:
+    """The views' coefficients from labelled documents and those they were told about, by Newton's method, and the latter's numbers."""
+    for _ in range(12):
+        told, steps = pool.sums(weights, exchanges), []
+        for view, w, (count, gradient, hessian) in zip(labelled, weights, told):
+            x, share = with_bias(view), TAUGHT_WEIGHT * min(1.0, len(good) / max(1, count))
+            p, penalty = probability(x @ w), np.append(np.full(len(w) - 1, RIDGE), 1e-3)
+            steps.append(np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + share * hessian + np.diag(penalty),
+                                         x.T @ (p - good) + share * gradient + penalty * w))
+        weights = [w - step for w, step in zip(weights, steps)]
+        if max(np.abs(step).max() for step in steps) < 1e-2:
+            break
+    return weights, [count for count, _, _ in told]
+
+
+def train(labelled: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: Callable[[], Pool]) -> Model:
+    """Co-trains on the two views of labelled documents (``good``: 1 or 0) and of the documents without labels."""
     sizes = [view.shape[1] + 1 for view in labelled]
     if not 0 < good.sum() < len(good):  # nothing to tell apart: keep all, or reject all if all were bad
         bias = 3.0 if good.all() else -3.0
@@ -94,23 +221,13 @@ def train(labelled: tuple[np.ndarray, np.ndarray], good: np.ndarray, pool: tuple
     fitted = np.cumsum(good == 1) * (good == 1) % 3 + np.cumsum(good == 0) * (good == 0) % 3 > 0
     if not 0 < good[~fitted].sum() < (~fitted).sum():
         fitted = np.ones(len(good), bool)
-    taught = [np.full(len(pool[0]), -1) for _ in labelled]  # what each view was told about the pool
-
-    def fit(view: int) -> np.ndarray:
-        known = taught[view] >= 0
-        x = np.concatenate([labelled[view][fitted], pool[view][known]])
-        y = np.concatenate([good[fitted], taught[view][known]]).astype(float)
-        return fit_logistic(x, y, 0.3, np.concatenate([np.ones(fitted.sum()), np.full(known.sum(), 0.5)]))
-
-    for _ in range(ROUNDS if len(pool[0]) else 0):
-        guesses = [probability(with_bias(pool[view]) @ fit(view)) for view in (0, 1)]
-        for view, guess in enumerate(guesses):
-            other = taught[1 - view]
-            for label, sure in ((1, guess), (0, 1 - guess)):
-                free = np.flatnonzero((other < 0) & (sure >= SURE))
-                share = good.mean() if label else 1 - good.mean()  # so that the mix of classes stays as labelled
-                other[free[np.argsort(-sure[free], kind="stable")[:round(EXCHANGED_SHARE * len(other) * share)]]] = label
-    weights = [fit(view) for view in (0, 1)]
+    known = [view[fitted] for view in labelled]
+    weights = [fit_logistic(view, good[fitted].astype(float), RIDGE) for view in known]
+    others, exchanges, told = pool(), [], [0, 0]
+    for _ in range(ROUNDS if others.count else 0):
+        limits = others.limits(weights, exchanges, told, float(good.mean()))  # so that the mix of classes stays as labelled
+        exchanges.append(Exchange(weights, limits))
+        weights, told = _refit(known, good[fitted], others, weights, exchanges)
     check = ~fitted if (~fitted).any() else fitted
     raw = [with_bias(labelled[view][check]) @ weights[view] for view in (0, 1)]
     calibration = np.array([fit_logistic(r[:, None], good[check].astype(float), 0.1) for r in raw])
@@ -125,9 +242,8 @@ def scores(model: Model, content: np.ndarray, metadata: np.ndarray) -> np.ndarra
     return np.column_stack([probability(calibrated), probability(with_bias(calibrated) @ model.joint)])
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id", rows: int = TRAINING_ROWS,
-        pool_rows: int = POOL_ROWS) -> Model:
-    """Trains on at most ``rows`` labelled documents and as a pool ``pool_rows`` others, picked by a hash of the id.
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id", rows: int = TRAINING_ROWS) -> Model:
+    """Trains on at most ``rows`` labelled documents and on all documents without a label.
 
     ``docs`` has text, lang and source, ``labels`` the id and the 0/1 label. Without any labels every
     document gets a high score.
@@ -136,12 +252,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str
                         F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"))
     ids = labels.withColumnRenamed(id_col, "doc_id")
     sample = labelled_sample(known, ids, label, rows)
-    chosen = known.select("doc_id").join(ids.select("doc_id"), "doc_id", "left_anti").orderBy(F.xxhash64("doc_id"), "doc_id").limit(pool_rows)
-    others = known.join(F.broadcast(chosen.distinct()), "doc_id").orderBy(F.xxhash64("doc_id", "text")).limit(pool_rows).toArrow()
-    view = lambda t: features(zip(*(t.column(c).to_pylist() for c in ("text", "lang", "source"))))
-    empty = features([("", "", "")])
-    labelled, pool = (view(t) if t.num_rows else tuple(v[:0] for v in empty) for t in (sample, others))
-    return train(labelled, np.array(sample.column("label").to_pylist(), np.int64), pool)
+    labelled = features(zip(*(sample.column(c).to_pylist() for c in ("text", "lang", "source")))) if sample.num_rows else tuple(
+        view[:0] for view in features([("", "", "")]))
+    return train(labelled, np.array(sample.column("label").to_pylist(), np.int64), lambda: Pool(known, ids))
 
 
 def quality(text: Column, lang: Column, source: Column, model: Model) -> Column:

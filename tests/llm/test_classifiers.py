@@ -14,6 +14,23 @@ def test_quality_on_held_out_documents(spark, data_dir):
     assert np.mean([r.keep for r in rows if r.quality == 0]) < 0.1
 
 
+def test_all_unlabelled_documents_teach_quality(spark):
+    # Made-up documents: good ones of words, bad ones of signs. One source occurs only among 400 unlabelled
+    # documents that come last in the order of their hashed ids.
+    random = np.random.default_rng(1)
+    ids = [r.id for r in spark.range(4000).orderBy(F.xxhash64("id")).collect()]
+    rows = []
+    for place, doc in enumerate(ids):
+        chars = list("abcdefgh   ") if doc % 2 else list("#%*|<>09   ")
+        rows.append((doc, "".join(random.choice(chars, 200)), "en", "late" if place >= 3600 else f"s{doc % 2}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(doc, doc % 2) for doc in ids[:300]], "doc_id long, quality int")
+    slot = int(np.flatnonzero(quality.metadata_features("en", "late", 0, 0)[quality.NAME_SLOTS:])[0]) + quality.NAME_SLOTS
+    model = quality.fit(docs, labels)
+    assert model.metadata[slot] != 0
+    assert all(r.keep == r.doc_id % 2 for r in quality.score(docs, model).collect())
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet")
