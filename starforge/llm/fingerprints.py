@@ -5,7 +5,7 @@ a document's fingerprint is their sum modulo 2**32. It does not depend on the pa
 adding or removing a paragraph adds or subtracts its vector, without the rest of the text. The first
 numbers come from a cryptographic hash of the whole paragraph and tell texts apart. The others count
 hashed runs of its bytes with random signs, so that the angle between two fingerprints shows how much
-two documents share.
+two documents share. Paragraphs too short for such a run are counted by shorter ones.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from starforge.llm.storage import texts
 
 IDENTITY_LANES, LIKENESS_LANES = 16, 128
-RUN = 16
+# Bytes of a run, and of a run in lines that are shorter than the first.
+RUN, SHORT_RUN = 16, 4
 CHUNK = 1 << 16
 NEIGHBOUR_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                     "near_edited double, near_next double")
@@ -30,24 +31,44 @@ NEIGHBOUR_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprin
 MIX = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
 
+def _signed(mixed: np.ndarray) -> np.ndarray:
+    counts = np.bincount((mixed >> np.uint64(56)).astype(np.int64), minlength=2 * LIKENESS_LANES)
+    return counts[::2] - counts[1::2]
+
+
 def _run_counts(data: np.ndarray) -> np.ndarray:
     """Signed counts per lane of the runs of ``RUN`` bytes that lie within one line."""
     words = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view(np.uint64).ravel()
     mixed = words[:-8] * MIX[0] ^ words[8:] * MIX[1]
     mixed = (mixed ^ mixed >> np.uint64(29)) * MIX[2]
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
-    counts = np.bincount((mixed >> np.uint64(56))[breaks[RUN:] == breaks[:-RUN]].astype(np.int64), minlength=2 * LIKENESS_LANES)
-    return counts[::2] - counts[1::2]
+    return _signed(mixed[breaks[RUN:] == breaks[:-RUN]])
+
+
+def _short_run_counts(data: np.ndarray) -> np.ndarray:
+    """Signed counts per lane of the runs of ``SHORT_RUN`` bytes in lines with several breaks between them.
+
+    A run takes in one break before or behind its line; only that of a single byte takes in more.
+    """
+    words = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, SHORT_RUN)).view(np.uint32).ravel()
+    first, second, third, last = (data[i:len(data) - SHORT_RUN + 1 + i] == 10 for i in range(SHORT_RUN))
+    mixed = words[~(first & second) & (first | ~(third & last))].astype(np.uint64) * MIX[0]
+    return _signed((mixed ^ mixed >> np.uint64(29)) * MIX[2])
 
 
 def fingerprint(text: str) -> np.ndarray:
     """The sum of the paragraphs' vectors, of ``IDENTITY_LANES`` and ``LIKENESS_LANES`` unsigned numbers."""
     data = text.encode("utf-8")
-    digests = b"".join(hashlib.blake2b(line).digest() for line in data.split(b"\n"))
+    lines = data.split(b"\n")
+    digests = b"".join(hashlib.blake2b(line).digest() for line in lines)
     identity = np.frombuffer(digests, "<u4").reshape(-1, IDENTITY_LANES).sum(0, dtype=np.uint32)
-    values, likeness = np.frombuffer(data, np.uint8), np.zeros(LIKENESS_LANES, np.int64)
-    for at in range(0, len(values) - RUN + 1, CHUNK):
-        likeness += _run_counts(values[at:at + CHUNK + RUN - 1])
+    # Between short lines stand so many line breaks that no run touches two of them.
+    short = (b"\n" * (SHORT_RUN - 1)).join([b"", *[line for line in lines if 0 < len(line) < RUN], b""])
+    likeness = np.zeros(LIKENESS_LANES, np.int64)
+    for part, run, counts in ((data, RUN, _run_counts), (short, SHORT_RUN, _short_run_counts)):
+        values = np.frombuffer(part, np.uint8)
+        for at in range(0, len(values) - run + 1, CHUNK):
+            likeness += counts(values[at:at + CHUNK + run - 1])
     return np.concatenate([identity, likeness.astype(np.uint32)])
 
 

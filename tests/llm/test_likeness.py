@@ -76,6 +76,18 @@ def test_fingerprints_follow_edits():
         assert (new != known).any()
 
 
+def test_short_lines_count_for_likeness():
+    random.seed(8)
+    words = ["".join(random.choices("abcdefghijklmnopqrstuvwxyz", k=random.randint(1, 15))) for _ in range(400)]
+    text, other = "\n".join(words[:200]), "\n".join(words[200:])
+    known = fingerprints.fingerprint(text)
+    new_text, new = fingerprints.edited(known, text, len(text) * 3 // 4, other[:len(text) // 4])
+    assert (new == fingerprints.fingerprint(new_text)).all()
+    assert 0.55 < fingerprints.likeness(known, new) < 0.95
+    assert fingerprints.likeness(known, fingerprints.fingerprint(other)) < 0.35
+    assert fingerprints.likeness(fingerprints.fingerprint("a\nb\nc\nd"), fingerprints.fingerprint("d\nb\na\nx")) > 0.4
+
+
 def test_edits_are_compared_in_order(spark):
     random.seed(6)
     texts = ["".join(random.choices("abcdefgh \n", k=random.choice([0, 3, 50, 900]))) for _ in range(80)] + ["é" * 5000]
