@@ -22,9 +22,14 @@ STREAM_COLUMNS = ("path", "record_no", *SOURCE_COLUMNS)
 
 
 def start_csv_landing(spark: SparkSession, landing_glob: str, table_dir: str, checkpoint: str, *,
-                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start loading CSV files matching ``landing_glob`` (oldest first) into ``table_dir``."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      file_format: str = "binaryFile") -> StreamingQuery:
+    """Start loading CSV files matching ``landing_glob`` (oldest first) into ``table_dir``.
+
+    With ``file_format`` "parquet" the glob matches Parquet files whose rows hold the CSV files, in the
+    columns of the binary-file source.
+    """
+    reader = spark.readStream.format(file_format).schema(BINARY_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing_glob)
