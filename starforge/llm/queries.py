@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import byte_pairs, fingerprints, nearest, packing, quality, secret_scan, sharding, simhash, toxicity, url_rules
+from starforge.llm import (byte_pairs, fingerprints, nearest, packing, phrases, quality, repeats, secret_scan, sharding, simhash,
+                           toxicity, url_rules, whitening)
 from starforge.llm.storage import read_table
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(128))
@@ -92,3 +93,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest vectors of every vector whose id is divisible by 20."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest.search(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of what is left."""
+    found = repeats.without_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words keep together most."""
+    return phrases.collocations(read_table(spark, folder, "documents")).withColumn("rank", F.col("rank").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first principal components, whitened."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
