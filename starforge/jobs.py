@@ -8,6 +8,7 @@ the last complete publish, so a run of many reports pays for one build.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.config import DEFAULT_CONFIG, StarConfig
-from starforge.plans import lines, quality, reports, staging
+from starforge.plans import behaviour, history, lines, quality, reports, staging
 from starforge.plans.enrich import enrich_lines as _enrich_lines
 from starforge.plans.enrich import derive_lines, region_table
 from starforge.plans.star import build_star
@@ -104,8 +105,10 @@ def build_sales_star(spark: SparkSession, source_dir: str, warehouse_dir: str |
     target = warehouse_dir or default_warehouse(spark, source_dir)
     manifest, line_counts = _build_and_publish(spark, source_dir, target, config)
     stored = _open(spark, target)
+    outcomes, results = quality.run_suite(spark, stored)
     side_tables = {
-        "_validation": lambda: quality.run_checks(spark, stored),
+        "_validation": lambda: outcomes,
+        "_validation_results": lambda: results,
         "_run_metrics": lambda: quality.observed_run_metrics(spark, line_counts, stored),
         "_undated": lambda: staging.undated_lines(landing(spark, source_dir, spread_small=False), config),
     }
@@ -128,6 +131,53 @@ def validation_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.run_checks(spark, published_star(spark, source_dir))
 
 
+def validation_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The result tables of the seven checks, cell by cell, stored with the suite's outcomes beside the star."""
+    star, target = published_star(spark, source_dir), default_warehouse(spark, source_dir)
+    outcomes, results = quality.run_suite(spark, star)
+    warehouse.write_table(outcomes, f"{target}/_validation")
+    warehouse.write_table(results, f"{target}/_validation_results")
+    return spark.read.schema(quality.RESULTS_SCHEMA).parquet(f"{target}/_validation_results")
+
+
+HISTORY_SCHEMA = ("run_date date, stage string, metric string, value bigint, status string, "
+                  "min_invoice_ts timestamp, max_invoice_ts timestamp")
+
+
+def refresh_as_of(spark: SparkSession, lines: DataFrame, region_rows: DataFrame, run_date: dt.date, target: str,
+                  config: StarConfig = DEFAULT_CONFIG) -> None:
+    """A full refresh from the lines that landed before ``run_date``, noted in the history beside the star.
+
+    The history has a partition for each run date, so repeating a run replaces its rows and no others.
+    """
+    landed = lines.where(F.col("landed_at") < F.lit(run_date).cast("timestamp_ntz"))
+    star = build_star(landed, region_rows, config)
+    warehouse.publish_tables(star.tables(), target, f"landed before {run_date}")
+    stored = _open(spark, target)
+    metrics = quality.observed_run_metrics(spark, star.line_counts, stored).withColumn("status", F.lit(None).cast("string"))
+    checks = quality.run_checks(spark, stored).select(F.lit("validation").alias("stage"), F.col("check_name").alias("metric"),
+                                                      F.col("row_count").alias("value"), "status")
+    staged = staging.staged_date_range(landed, config).select("min_invoice_ts", "max_invoice_ts")
+    rows = metrics.unionByName(checks).crossJoin(F.broadcast(staged)).withColumn("run_date", F.lit(run_date))
+    (rows.coalesce(1).write.partitionBy("run_date").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .parquet(f"{target}/_validation_history"))
+
+
+def validation_history(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                       config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One full refresh per calendar quarter in which lines landed, and the counters and outcomes of them all."""
+    target = warehouse_dir or default_warehouse(spark, source_dir.rstrip("/") + "#quarters")
+    lines, region_rows = landing(spark, source_dir, spread_small=False), regions(spark, source_dir)
+    # One row per quarter.
+    ends = lines.select(F.add_months(F.trunc("landed_at", "quarter"), 3).alias("run_date")).distinct().orderBy("run_date").collect()
+    for row in ends:
+        refresh_as_of(spark, lines, region_rows, row.run_date, target, config)
+    if not ends:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    names = [field.split()[0] for field in HISTORY_SCHEMA.split(", ")]
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{target}/_validation_history").select(*names)
+
+
 def run_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.run_metrics(landing(spark, source_dir), published_star(spark, source_dir))
 
@@ -356,6 +406,31 @@ def top_products_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_products_per_region(published_star(spark, source_dir))
 
 
+# ---- customers and products over time -----------------------------------------------------
+
+def match_cancellations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behaviour.match_cancellations(published_star(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behaviour.products_bought_together(published_star(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behaviour.cohort_retention(published_star(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behaviour.customer_segments(published_star(spark, source_dir))
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.dim_customer_history(derive_lines(landing(spark, source_dir)), region_table(spark, regions(spark, source_dir))).df
+
+
+def customer_country_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_country_history(derive_lines(landing(spark, source_dir)), region_table(spark, regions(spark, source_dir)))
+
 
 # ---- landed files -----------------------------------------------------------------------
 

@@ -7,6 +7,7 @@ key, or a short top list), so the suite can run every check as its own action.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,21 +185,40 @@ VALIDATION_CHECKS: tuple[tuple[str, Callable[[StarTables], DataFrame]], ...] = (
 SUITE_SCHEMA = "check_name string, status string, row_count bigint, error string"
 
 
-def run_checks(spark: SparkSession, star: StarTables,
-               checks: Sequence[tuple[str, Callable[[StarTables], DataFrame]]] = VALIDATION_CHECKS) -> DataFrame:
-    """Run each check in order, as its own action; a failure is reported and the rest still run.
+RESULTS_SCHEMA = "check_no int, check_name string, row_no int, column_no int, column_name string, value string"
+
+
+def run_suite(spark: SparkSession, star: StarTables,
+              checks: Sequence[tuple[str, Callable[[StarTables], DataFrame]]] = VALIDATION_CHECKS) -> tuple[DataFrame, DataFrame]:
+    """(outcomes, results): each check run in order, as its own action; after a failure the rest still run.
 
     A check's few result rows are fetched, not only counted: for a count the optimizer would leave
-    out the sums and tests that the check is there for.
+    out the sums and tests that the check is there for. The results of all checks, which differ in their
+    columns, are one table with a row per cell.
     """
-    def outcome(name: str, check: Callable[[StarTables], DataFrame]) -> tuple:
+    outcomes, cells = [], []
+    for check_no, (name, check) in enumerate(checks, 1):
         try:
-            return (name, "ok", len(check(star).collect()), None)
+            found = check(star)
+            rows = found.collect()
+            outcomes.append((name, "ok", len(rows), None))
+            cells += [(check_no, name, row_no, column_no, column, _cell_text(value)) for row_no, row in enumerate(rows, 1)
+                      for column_no, (column, value) in enumerate(zip(found.columns, row), 1)]
         except Exception as err:  # every failure becomes a reported outcome
             message = str(err).strip().splitlines()[0] if str(err).strip() else type(err).__name__
-            return (name, "error", None, message)
+            outcomes.append((name, "error", None, message))
+    return spark.createDataFrame(outcomes, SUITE_SCHEMA), spark.createDataFrame(cells, RESULTS_SCHEMA)
+
 
-    return spark.createDataFrame([outcome(*check) for check in checks], SUITE_SCHEMA)
+def _cell_text(value: object) -> str | None:
+    """Decimals with all their places and no exponent, anything else as it prints."""
+    return None if value is None else format(value, "f") if isinstance(value, Decimal) else str(value)
+
+
+def run_checks(spark: SparkSession, star: StarTables,
+               checks: Sequence[tuple[str, Callable[[StarTables], DataFrame]]] = VALIDATION_CHECKS) -> DataFrame:
+    """The outcomes of ``run_suite``: one row per check."""
+    return run_suite(spark, star, checks)[0]
 
 
 METRIC_NAMES = (

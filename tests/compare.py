@@ -55,3 +55,7 @@ def diff(spark_rows, oracle_rows, limit: int = 5) -> str:
     only_oracle = list((b - a).elements())[:limit]
     return (f"{sum(a.values())} spark rows vs {sum(b.values())} oracle rows\n"
             f"  only in spark: {only_spark}\n  only in oracle: {only_oracle}")
+
+
+def in_order(rows) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in rows]

@@ -1,10 +1,10 @@
 """Every star job against its reference SQL, run by DuckDB over the same landing tables."""
 
 import pytest
-from compare import diff, duckdb_rows
+from compare import diff, duckdb_rows, in_order
 
 from starforge import jobs
-from starforge.plans import star_sql
+from starforge.plans import behaviour_sql, star_sql
 
 CASES = {
     "stage_lines": star_sql.STAGE_LINES_SQL,
@@ -59,6 +59,11 @@ CASES = {
     "top_products_by_quantity": star_sql.TOP_PRODUCTS_BY_QUANTITY_SQL,
     "sales_by_country": star_sql.SALES_BY_COUNTRY_SQL,
     "top_products_per_region": star_sql.TOP_PRODUCTS_PER_REGION_SQL,
+    "match_cancellations": behaviour_sql.MATCH_CANCELLATIONS_SQL,
+    "products_bought_together": behaviour_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "cohort_retention": behaviour_sql.COHORT_RETENTION_SQL,
+    "dim_customer_history": behaviour_sql.DIM_CUSTOMER_HISTORY_SQL,
+    "customer_country_history": behaviour_sql.CUSTOMER_COUNTRY_HISTORY_SQL,
 }
 
 ORDERED = {"cancellation_summary", "sales_by_region", "sales_by_day_part", "top_products", "top_customers",
@@ -74,8 +79,8 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     rows = df.collect()
     assert df.columns == cols
     assert diff(rows, expected) == ""
-    if name in ORDERED and name != "measure_consistency":
-        assert [tuple(r) for r in rows] == [tuple(r) for r in expected] or diff(rows, expected) == ""
+    if name in ORDERED:
+        assert in_order(rows) == in_order(expected)
 
 
 def test_full_refresh_stores_counters_and_quarantine(spark, data_dir, scratch):
