@@ -1,8 +1,8 @@
 """Collocations: phrases whose words follow each other far more often than chance, by language.
 
 Frequent phrases are mined by partitioning. The corpus is dealt into shards, and each is mined on its own
-at a support lowered to its share of the words: a phrase that is frequent overall must reach that in at
-least one shard. The phrases frequent in some shard are the candidates, and a last pass counts them over
+at a support lowered in proportion to their number: a phrase that is frequent overall must reach that in
+at least one shard. The phrases frequent in some shard are the candidates, and a last pass counts them over
 all documents, as exact strings. Within a shard, a phrase is only looked at if the shorter phrases in it
 are frequent. What earlier passes found frequent is handed on as a bitmap of fixed size; phrases that
 share a place in it only cost time.
@@ -93,11 +93,12 @@ class WordCodes(dict):
     """A hash for each frequent word and 0 for the others, remembered up to a number of bytes."""
 
     def __init__(self, frequent: Bitmap):
-        self.frequent, self.held = frequent, 0
+        self.bits, self.held = memoryview(frequent.words), 0
 
     def __missing__(self, word: bytes) -> int:
         code = word_hash(word)
-        if word == STOP or not self.frequent.has(np.array([code], np.uint64))[0]:
+        place = code >> 64 - BITMAP_BITS
+        if word == STOP or not self.bits[place >> 6] >> (place & 63) & 1:
             code = 0
         self.held += len(word) + 100
         if self.held > HELD_WORD_BYTES:
@@ -167,38 +168,32 @@ def _counted(counts: dict[str, Counter]) -> pa.RecordBatch:
 
 
 def mined(docs: DataFrame, sizes: range, words: Broadcast, known: list[Broadcast], support: int, shards: int) -> DataFrame:
-    """(phrase): hashes of the phrases that reach their share of ``support`` in some shard."""
+    """(phrase): hashes of the phrases that reach ``support / shards`` in some shard.
+
+    A phrase that stays below that in each shard stays below ``support`` in all, whatever their sizes.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, codes_of = TaskContext.get().partitionId() % shards, WordCodes(words.value)
-        totals, held = Counter(), defaultdict(list)
-
-        def rows(lang: str, hashes: np.ndarray | None, counts: np.ndarray) -> pa.RecordBatch:
-            phrase = pa.nulls(1, pa.int64()) if hashes is None else pa.array(hashes.view(np.int64))
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(counts), shard, np.int32)), pa.repeat(lang, len(counts)),
-                                               phrase, pa.array(counts)], names=["shard", "lang", "phrase", "f"])
+        held, size = [], 0
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, parts in held.items():
-                yield rows(lang, *np.unique(np.concatenate(parts), return_counts=True))
-            held.clear()
+        def counted() -> pa.RecordBatch:
+            hashes, counts = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(counts), shard, np.int32)), pa.array(hashes.view(np.int64)), pa.array(counts)],
+                                              names=["shard", "phrase", "f"])
 
         for lang, tokens in _lists(batches):
             codes = np.fromiter(map(codes_of.__getitem__, tokens), np.uint64, len(tokens))
-            totals[lang] += len(tokens) - tokens.count(STOP)
-            held[lang] += [hashes for _, _, hashes in _found(codes, lang, sizes, known)]
-            if sum(len(part) for parts in held.values() for part in parts) > HELD_PHRASES:
-                yield from flush()
-        yield from (batch for batch in flush() if batch.num_rows)
-        for lang, total in totals.items():
-            yield rows(lang, None, np.array([total]))
-
-    counts = keep(docs.mapInArrow(run, "shard int, lang string, phrase long, f long"), "shard-counts")
-    # Rows without a phrase hold the number of words, so the shares belong to these very shards.
-    sizes_of = counts.where("phrase IS NULL").groupBy("shard", "lang").agg(F.sum("f").alias("words"))
-    share = F.col("words") / F.sum("words").over(Window.partitionBy("lang"))
-    least = keep(sizes_of.select("shard", "lang", (share * support * (1 - 1e-9)).alias("least")), "shard-supports")
-    local = counts.where("phrase IS NOT NULL").groupBy("shard", "lang", "phrase").agg(F.sum("f").alias("f"))
-    return lookup(local, least, ["shard", "lang"], how="inner").where("f >= least").select("phrase")
+            for _, _, hashes in _found(codes, lang, sizes, known):
+                held.append(hashes)
+                size += len(hashes)
+            if size > HELD_PHRASES:
+                yield counted()
+                held, size = [], 0
+        if size:
+            yield counted()
+
+    counts = docs.mapInArrow(run, "shard int, phrase long, f long")
+    return counts.groupBy("shard", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") * shards >= support).select("phrase")
 
 
 def phrase_counts(docs: DataFrame, max_words: int, words: Broadcast, known: list[Broadcast]) -> DataFrame:
