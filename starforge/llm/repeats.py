@@ -26,8 +26,8 @@ LENGTH = 100
 ANCHOR = 16
 # Long texts are cut into overlapping segments of this size, short ones handled together.
 SEGMENT_BYTES = 1_000_000
-# Text whose suffixes are sorted at once.
-BLOCK_BYTES = 1_500_000
+# Text whose suffixes are sorted at once; its hashes should fit in a processor's cache.
+BLOCK_BYTES = 300_000
 # Anchors with a larger share of the pieces, judged by one document in SAMPLE_STEP, are dealt to
 # HOT_PARTS tasks. That steers only where pieces go; at most 1 / HOT_SHARE anchors can have that share.
 HOT_SHARE = 1e-4
@@ -126,8 +126,8 @@ def _sorted_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """
     held, size, cut = [], 0, None
     for batch in batches:
-        for at in range(0, batch.num_rows, 1024):
-            part = batch.slice(at, 1024)
+        for at in range(0, batch.num_rows, 512):
+            part = batch.slice(at, 512)
             held.append(part)
             size += part.column("text").nbytes
             if size >= BLOCK_BYTES:

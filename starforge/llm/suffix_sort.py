@@ -42,14 +42,19 @@ class Suffixes:
 
     def extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes the suffixes from a and from b have in common, by their hashes."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.length)
         from_a, from_b, at_a, at_b = self.prefixes[a], self.prefixes[b], self.inverse[a], self.inverse[b]
+        whole = (self.prefixes[a + self.length] - from_a) * at_a == (self.prefixes[b + self.length] - from_b) * at_b
+        common = np.full(len(a), self.length)
+        apart = np.flatnonzero(~whole)
+        a, b, from_a, from_b, at_a, at_b = (x[apart] for x in (a, b, from_a, from_b, at_a, at_b))
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.length - 1)
         for _ in range(self.length.bit_length()):
             middle = (low + high + 1) >> 1
             same = (self.prefixes[a + middle] - from_a) * at_a == (self.prefixes[b + middle] - from_b) * at_b
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
             high = np.maximum(low, high)
-        return low
+        common[apart] = low
+        return common
 
     def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         """Whether the suffix from a comes before that from b (where ``or_equal``, also if they are equal)."""
