@@ -27,6 +27,8 @@ NEIGHBOURS = 20
 SAMPLE_ROWS = 20_000
 MAX_LISTS = 4096
 PROBED_SHARE = 0.6
+# Each query's lists hold at least so many vectors, so small tables are searched in full.
+LEAST_SEEN = 4000
 LEAST_PROBED = 8
 # Coordinates read before each test, and the test's width in standard deviations.
 COLUMNS, SPREAD = 16, 2.1
@@ -169,7 +171,7 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS,
     sizes = {r["list"]: r["n"] for r in listed.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
     index = index._replace(counts=np.array([sizes.get(i, 0) for i in range(len(index.centroids))]))
     probed = max(LEAST_PROBED, round(len(index.centroids) * probed_share))
-    asked = usable(queries, id_col, vector_col).mapInArrow(_dealt(index, probed, neighbours), schema)
+    asked = usable(queries, id_col, vector_col).mapInArrow(_dealt(index, probed, max(neighbours, LEAST_SEEN)), schema)
     asked = keep(asked, "queries")
 
     def blocks(rows: DataFrame) -> DataFrame:

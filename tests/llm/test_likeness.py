@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from starforge.llm import fingerprints, nearest, simhash
@@ -145,8 +146,9 @@ def test_neighbours_with_ties_and_odd_vectors(spark):
     assert nearest.search(df.limit(0), df).count() == 0
 
 
-def test_recall_on_stored_vectors(spark, data_dir):
-    df = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01", "sf0.1"])
+def test_recall_on_stored_vectors(spark, data_dir, folder):
+    df = spark.read.parquet(f"{data_dir}/{folder}/embeddings.parquet")
     vectors = {r.vec_id: r.embedding for r in nearest.usable(df, "vec_id", "embedding").withColumnRenamed("vector", "embedding").collect()}
     found = {}
     for r in nearest.search(df, df.where("vec_id % 20 = 0")).collect():
