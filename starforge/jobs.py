@@ -23,9 +23,9 @@ from starforge.plans.star import build_star
 from starforge.plans.tables import StarTables
 from starforge.session import default_warehouse, spread
 from starforge.sources import extract, landing_files, warehouse
-from starforge.sources.csv_files import csv_file_headers
+from starforge.sources.csv_files import csv_file_headers, csv_file_records
 from starforge.sources.landing_table import read_country_regions, read_invoice_lines, table_path
-from starforge.sources.workbooks import workbook_file_headers
+from starforge.sources.workbooks import workbook_file_headers, workbook_file_records
 from starforge.sources.workbooks import workbook_sheets as _workbook_sheets
 from starforge.streaming.incremental import refresh_until_current
 
@@ -206,7 +206,10 @@ def enrich_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def undated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.undated_lines(landing(spark, source_dir))
+    """The quarantined landing rows, stored beside the star's tables."""
+    target = default_warehouse(spark, source_dir)
+    warehouse.write_table(staging.undated_lines(landing(spark, source_dir)), f"{target}/_undated")
+    return spark.read.parquet(f"{target}/_undated")
 
 
 def staged_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -455,8 +458,17 @@ def load_landing_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract.load_landing_workbooks(workbook_files(spark, source_dir))
 
 
-def extract_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return extract.extract_landing(workbook_files(spark, source_dir), csv_files(spark, source_dir))
+def extract_landing(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Landing rows from the workbooks, else from the CSV exports; fails, writing nothing, without files.
+
+    The rows are stored as a text table, with a one-row report of what was read, and returned from there.
+    """
+    target = warehouse_dir or default_warehouse(spark, source_dir.rstrip("/") + "#files")
+    books, exports = workbook_files(spark, source_dir), csv_files(spark, source_dir)
+    written = warehouse.write_table(extract.extract_landing(books, exports), f"{target}/_landing")
+    headers = workbook_file_headers(books) if books.limit(1).count() > 0 else csv_file_headers(exports)
+    warehouse.write_table(extract.extract_report(spark, headers, written), f"{target}/_extract")
+    return spark.read.parquet(f"{target}/_landing")
 
 
 def landing_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -470,6 +482,12 @@ def check_landing_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return csv.unionByName(books)
 
 
+def source_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The columns that landed exports and workbooks deliver, so that added, renamed or emptied ones show."""
+    exports = landing_files.column_profile(csv_file_records(csv_files(spark, source_dir)), "csv")
+    return exports.unionByName(landing_files.column_profile(workbook_file_records(workbook_files(spark, source_dir)), "workbook"))
+
+
 def workbook_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
     return _workbook_sheets(workbook_files(spark, source_dir))
 
@@ -479,13 +497,7 @@ def build_sales_star_from_files(spark: SparkSession, source_dir: str, warehouse_
     """The full job from landed files: workbooks (else CSV exports) to a published star and
     its validation results; returns the manifest. Fails, writing nothing, without files."""
     target = warehouse_dir or default_warehouse(spark, source_dir.rstrip("/") + "#files")
-    books, exports = workbook_files(spark, source_dir), csv_files(spark, source_dir)
-    rows = extract.extract_landing(books, exports)
-    # The landing rows are kept as a text table, with a one-row report of what was read.
-    written = warehouse.write_table(rows, f"{target}/_landing")
-    stored_rows = spark.read.parquet(f"{target}/_landing")
-    chosen = books if books.limit(1).count() > 0 else exports
-    warehouse.write_table(extract.extract_report(spark, chosen.count(), written), f"{target}/_extract")
+    stored_rows = extract_landing(spark, source_dir, target)
     star = build_star(landing_files.as_invoice_lines(stored_rows), regions(spark, source_dir), config)
     manifest = warehouse.publish_tables(star.tables(), target, "files:" + source_dir)
     stored = warehouse.open_warehouse(spark, target)

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starforge.config import SOURCE_COLUMNS
+from pyspark.sql import functions as F
 
 from starforge.sources.csv_files import csv_file_records
-from starforge.sources.landing_files import landing_rows
+from starforge.sources.landing_files import landing_rows, trimmed_header
 from starforge.sources.workbooks import workbook_file_records
 
 
@@ -34,7 +33,8 @@ def extract_landing(workbook_files: DataFrame, landing_files: DataFrame) -> Data
     raise FileNotFoundError("no landed files: neither workbook_files nor landing_files holds any file")
 
 
-def extract_report(spark: SparkSession, files: int, rows: int) -> DataFrame:
-    """One row: how many files and landing rows were read, and the source columns taken."""
-    return spark.createDataFrame([(files, rows, list(SOURCE_COLUMNS))],
+def extract_report(spark: SparkSession, file_headers: DataFrame, rows: int) -> DataFrame:
+    """One row: how many files and landing rows were read, and the column names that the files really have."""
+    names = file_headers.select(F.explode(trimmed_header("header")).alias("name")).where("name IS NOT NULL").distinct()
+    return spark.createDataFrame([(file_headers.count(), rows, sorted(r.name for r in names.collect()))],
                                  "files bigint, rows bigint, source_columns array<string>")

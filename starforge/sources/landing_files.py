@@ -104,6 +104,26 @@ def landing_rows(file_records: DataFrame, tokens: Sequence[str] = NULL_TOKENS, *
     return numbered.df.select(*LANDING_ROW_COLUMNS)
 
 
+def column_profile(file_records: DataFrame, source: str, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """The columns that files really deliver: one row per distinct trimmed header name.
+
+    source, column_name, required, file_count, first_path, last_path, row_count (data rows of the files with
+    the column) and filled_count (those whose field is not null after the loader's null rules; a record too
+    short to reach the column has null there). Nothing is required here, so files that the loader refuses
+    show what they have instead. Each file is counted within its own row before files are added up.
+    """
+    names = trimmed_header(F.coalesce("header", F.array().cast("array<string>")))
+    columns = (file_records.select("path", "records", names.alias("_names"))
+               .select("path", "records", "_names", F.explode(F.array_distinct("_names")).alias("column_name")).where("column_name IS NOT NULL")
+               .withColumn("_at", F.array_position("_names", F.col("column_name")).cast("int")))
+    filled = F.filter("records", lambda r: null_if_token(F.try_element_at(r["fields"], F.col("_at")), tokens).isNotNull())
+    return (columns.select("path", "column_name", F.size("records").alias("rows"), F.size(filled).alias("filled"))
+            .groupBy("column_name").agg(F.count(F.lit(1)).alias("file_count"), F.min("path").alias("first_path"), F.max("path").alias("last_path"),
+                                        F.sum("rows").alias("row_count"), F.sum("filled").alias("filled_count"))
+            .select(F.lit(source).alias("source"), "column_name", F.col("column_name").isin(*SOURCE_COLUMNS).alias("required"),
+                    "file_count", "first_path", "last_path", "row_count", "filled_count"))
+
+
 def header_fields(file_records: DataFrame) -> DataFrame:
     """One row per file and header field: 1-based position, raw name and trimmed name."""
     return file_records.select(

@@ -140,7 +140,7 @@ class Workbook:
         return number_text(number)
 
     def rows(self, sheet_path: str) -> Iterator[tuple[int, list[str | None]]]:
-        """(sheet row number, cell texts by column) for rows that hold at least one value."""
+        """(sheet row number, cell texts by column) for rows that hold at least one cell, be it empty."""
         next_row = 1
         for _, elem in ElementTree.iterparse(self.zip.open(sheet_path)):
             if elem.tag != self.q + "row":
@@ -155,7 +155,7 @@ class Workbook:
                 cells[col] = self.cell_text(cell)
                 col += 1
             elem.clear()
-            if any(v is not None for v in cells.values()):
+            if cells:
                 width = max(cells) + 1
                 yield number, [cells.get(i) for i in range(width)]
 

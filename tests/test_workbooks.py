@@ -6,8 +6,11 @@ import zipfile
 
 import pytest
 
+from starforge.config import SOURCE_COLUMNS
+from starforge.sources.csv_files import csv_file_records
 from starforge.sources.extract import load_landing_workbooks
-from starforge.sources.workbooks import column_index, number_text, workbook_sheets
+from starforge.sources.landing_files import column_profile
+from starforge.sources.workbooks import column_index, number_text, workbook_file_records, workbook_sheets
 
 FILES_SCHEMA = "path string, modificationTime timestamp_ntz, length bigint, content binary"
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -138,3 +141,27 @@ def test_strict_namespace_workbook(spark):
     row = load_landing_workbooks(files).collect()[0]
     assert (row.InvoiceNo, row.StockCode, row.Description, row.InvoiceDate, row.UnitPrice) == (
         "1", "A1", "MUG", "2023-03-15 12:00:00", "1.25")
+
+
+def test_delivered_columns_are_profiled(spark):
+    """Added, renamed and emptied columns, a short record and a header-only file."""
+    files = {"a.csv": b"InvoiceNo, StockCode ,Notes\n1,A,x\n2,NA\n", "b.csv": b"InvoiceNo,Stock Code\n", "c.csv": b"InvoiceNo,Notes\n,\n"}
+    exports = spark.createDataFrame([(path, None, len(text), text) for path, text in files.items()], FILES_SCHEMA)
+    found = {r.column_name: tuple(r)[2:] for r in column_profile(csv_file_records(exports), "csv").collect()}
+    assert found == {"InvoiceNo": (True, 3, "a.csv", "c.csv", 3, 2), "StockCode": (True, 1, "a.csv", "a.csv", 2, 1),
+                     "Notes": (False, 2, "a.csv", "c.csv", 3, 1), "Stock Code": (False, 1, "b.csv", "b.csv", 0, 0)}
+    book = make_workbook([[("s", "InvoiceNo"), ("s", "Extra ")], [("n", 5)], [("inline", ""), ("n", 7)]])
+    books = spark.createDataFrame([("w.xlsx", None, len(book), book)], FILES_SCHEMA)
+    assert {r.column_name: (r.row_count, r.filled_count) for r in column_profile(workbook_file_records(books), "workbook").collect()} \
+        == {"InvoiceNo": (2, 1), "Extra": (2, 1)}
+
+
+def test_a_row_of_empty_cells_is_a_row(spark):
+    book = make_workbook([[("s", name) for name in SOURCE_COLUMNS], [("s", "1")], [("inline", "")]])
+    emptied = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(book)) as old, zipfile.ZipFile(emptied, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name).replace(b' t="inlineStr"><is><t xml:space="preserve"></t></is></c>', b"/>"))
+    data = emptied.getvalue()
+    rows = load_landing_workbooks(spark.createDataFrame([("w.xlsx", None, len(data), data)], FILES_SCHEMA)).orderBy("record_no").collect()
+    assert [(r.record_no, r.InvoiceNo) for r in rows] == [(1, "1"), (2, None)]
