@@ -1,7 +1,7 @@
 """Toxicity of texts by a support vector machine with a subsequence kernel.
 
-Two words are alike as far as they share subsequences of four letters, gaps allowed at a discount, so
-an insult with letters added, dropped or parted by signs stays near the plain one. A sentence is
+Two words are alike as far as they share subsequences of three letters, gaps allowed at a discount, so
+an insult with letters added, dropped or parted by signs or spaces stays near the plain one. A sentence is
 compared through its words. The kernel is reduced to its values against a number of landmark words
 (Nyström), in which a linear machine is trained. Labels mark documents, not sentences: of a toxic
 document the most toxic sentence is the positive example, picked anew after each fit.
@@ -12,6 +12,7 @@ The trained machine is a sum over words, so a word's share is worked out once an
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -27,9 +28,10 @@ from starforge.llm.storage import texts
 # Most labelled documents that the machine is trained on, half of each class.
 TRAINING_ROWS = 2400
 LANDMARKS = 384
-LETTERS, SPAN, GAP_DISCOUNT = 4, 6, 0.5
-# The likeness of two words, 0 to 1, is raised to this power; below the least likeness it counts as none.
-POWER, LEAST_LIKENESS = 2, 0.4
+LETTERS, SPAN, GAP_DISCOUNT = 3, 6, 0.7
+# Words count as the same from this likeness on, so that an inserted letter costs nothing; less is raised to
+# the fourth power. Below the least likeness, where less than 0.03 is left, it counts as none.
+SAME_LIKENESS, LEAST_LIKENESS = 0.65, 0.25
 SENTENCE_WORDS = 8
 TOP_SENTENCES = 3
 # Sentences taken from each clean document, and the price of a sentence on the wrong side.
@@ -37,9 +39,15 @@ CLEAN_SENTENCES, COST = 12, 0.3
 TOXIC_FROM = 0.7
 SLOT_BITS = 20
 REMEMBERED_WORDS = 600_000
+SPACED = re.compile(r"(?<!\S)\w(?:\s\w){3,}(?!\S)")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; letters that stand alone in a row are one word."""
+    return SPACED.sub(lambda run: "".join(run[0].split()), text.lower()).split()
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word index, slot, weight) of each subsequence of letters and digits within a short span.
 
@@ -64,7 +72,9 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         weights.append(np.full(len(same), GAP_DISCOUNT ** (rest[-1] + 1 - LETTERS)))
     if not owners:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    word, slot, weight = map(np.concatenate, (owners, slots, weights))
+    # Equal subsequences of a word count together, before its weights are scaled.
+    both, place = np.unique(np.concatenate(owners) << SLOT_BITS | np.concatenate(slots), return_inverse=True)
+    word, slot, weight = both >> SLOT_BITS, both & (1 << SLOT_BITS) - 1, np.bincount(place, np.concatenate(weights))
     return word, slot, weight / np.sqrt(np.bincount(word, weight ** 2, len(words)))[word]
 
 
@@ -98,7 +108,7 @@ class Landmarks:
                                len(own) * self.count).reshape(len(own), self.count)
         likeness[likeness < LEAST_LIKENESS] = 0
         near = likeness.any(1)
-        return own[near], likeness[near] ** POWER
+        return own[near], np.square(np.square(np.minimum(likeness[near] / SAME_LIKENESS, 1)))
 
 
 class Machine(NamedTuple):
@@ -132,7 +142,7 @@ class Scorer:
 
     def top_sentences(self, text: str) -> np.ndarray:
         """The highest sentence scores, in falling order; where there are fewer, that of an empty one."""
-        words, known = text.lower().split(), self.words
+        words, known = words_of(text), self.words
         if new := [w for w in words if w not in known]:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
@@ -163,7 +173,7 @@ def train(texts_: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> M
     if not 0 < toxic.sum() < len(toxic):
         return constant
     vocabulary: dict[str, int] = {}
-    tokens = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in text.lower().split()], np.int32) for text in texts_]
+    tokens = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(text)], np.int32) for text in texts_]
     seen = {label: np.zeros(len(vocabulary)) for label in (0, 1)}
     for ids, label in zip(tokens, toxic):
         seen[int(label)][np.unique(ids)] += 1

@@ -63,3 +63,36 @@ def test_odd_documents_are_scored(spark):
         assert len(marked) == len(rows) and all(0 <= r.score <= 1 for r in marked)
     model = quality.fit(docs.limit(0), few)
     assert quality.score(docs.limit(0), model).count() == 0
+
+
+def plain_likeness(a: str, b: str) -> float:
+    """The kernel of two words by listing every subsequence."""
+    from itertools import combinations
+
+    def parts(word):
+        sums, marked = {}, f"\x02{word}\x03"
+        for places in combinations(range(len(marked)), toxicity.LETTERS):
+            spread = places[-1] - places[0] + 1
+            if spread <= toxicity.SPAN:
+                key = "".join(marked[i] for i in places)
+                sums[key] = sums.get(key, 0) + toxicity.GAP_DISCOUNT ** (spread - toxicity.LETTERS)
+        length = sum(v * v for v in sums.values()) ** 0.5
+        return {k: v / length for k, v in sums.items()}
+
+    x, y = parts(a), parts(b)
+    return sum(v * y.get(k, 0) for k, v in x.items())
+
+
+def test_kernel_matches_listed_subsequences():
+    marks, words = ["idiot", "aaaaaaaa", "moron"], ["idiot", "idixot", "aaaa", "idiots", "other", "mor.on"]
+    own, values = toxicity.Landmarks(marks).values(words)
+    found = dict(zip(own.tolist(), values.tolist()))
+    for i, word in enumerate(words):
+        for j, mark in enumerate(marks):
+            like = plain_likeness(word.replace(".", ""), mark)
+            expected = min(like / toxicity.SAME_LIKENESS, 1) ** 4 if like >= toxicity.LEAST_LIKENESS else 0
+            assert abs(found.get(i, [0, 0, 0])[j] - expected) < 1e-6, (word, mark)
+
+
+def test_letters_apart_are_one_word():
+    assert toxicity.words_of("You I D I O T now, a b c") == ["you", "idiot", "now,", "a", "b", "c"]
