@@ -1,6 +1,6 @@
 """Toxicity of texts by a support vector machine with a subsequence kernel.
 
-Two words are alike as far as they share subsequences of three letters, gaps allowed at a discount, so
+Two words are alike as far as they share subsequences of four letters, gaps allowed at a discount, so
 an insult with letters added, dropped or parted by signs or spaces stays near the plain one. A sentence is
 compared through its words. The kernel is reduced to its values against a number of landmark words
 (Nyström), in which a linear machine is trained. Labels mark documents, not sentences: of a toxic
@@ -28,10 +28,9 @@ from starforge.llm.storage import texts
 # Most labelled documents that the machine is trained on, half of each class.
 TRAINING_ROWS = 2400
 LANDMARKS = 384
-LETTERS, SPAN, GAP_DISCOUNT = 3, 6, 0.7
-# Words count as the same from this likeness on, so that an inserted letter costs nothing; less is raised to
-# the fourth power. Below the least likeness, where less than 0.03 is left, it counts as none.
-SAME_LIKENESS, LEAST_LIKENESS = 0.65, 0.25
+LETTERS, SPAN, GAP_DISCOUNT = 4, 6, 0.5
+# The likeness of two words, 0 to 1, is raised to this power; below the least likeness it counts as none.
+POWER, LEAST_LIKENESS = 2, 0.4
 SENTENCE_WORDS = 8
 TOP_SENTENCES = 3
 # Sentences taken from each clean document, and the price of a sentence on the wrong side.
@@ -108,7 +107,7 @@ class Landmarks:
                                len(own) * self.count).reshape(len(own), self.count)
         likeness[likeness < LEAST_LIKENESS] = 0
         near = likeness.any(1)
-        return own[near], np.square(np.square(np.minimum(likeness[near] / SAME_LIKENESS, 1)))
+        return own[near], likeness[near] ** POWER
 
 
 class Machine(NamedTuple):
@@ -194,13 +193,14 @@ def train(texts_: list[str], toxic: np.ndarray, landmarks: int = LANDMARKS) -> M
     good = size > 1e-3 * size[-1]
     whiten = (turn[:, good] / np.sqrt(size[good])).astype(np.float32)
     # Words near no landmark share the first row.
-    place, rows, count = np.zeros(len(names), np.int32), [np.zeros((1, whiten.shape[1]), np.float32)], 1
+    place, count = np.zeros(len(names), np.int32), 1
+    mapped = np.zeros((len(names) + 1, whiten.shape[1]), np.float32)  # takes memory only where it is filled
     for at in range(0, len(names), 1000):
         own, values = kernel.values(names[at:at + 1000])
         place[at + own] = count + np.arange(len(own))
+        mapped[count:count + len(own)] = values.astype(np.float32) @ whiten
         count += len(own)
-        rows.append((values @ whiten).astype(np.float32))
-    mapped = np.concatenate(rows)
+    mapped = mapped[:count]
 
     def sentence(ids: np.ndarray, at: int) -> np.ndarray:
         return mapped[place[ids[at * SENTENCE_WORDS:(at + 1) * SENTENCE_WORDS]]].sum(0)

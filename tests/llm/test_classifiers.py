@@ -90,7 +90,7 @@ def test_kernel_matches_listed_subsequences():
     for i, word in enumerate(words):
         for j, mark in enumerate(marks):
             like = plain_likeness(word.replace(".", ""), mark)
-            expected = min(like / toxicity.SAME_LIKENESS, 1) ** 4 if like >= toxicity.LEAST_LIKENESS else 0
+            expected = like ** toxicity.POWER if like >= toxicity.LEAST_LIKENESS else 0
             assert abs(found.get(i, [0, 0, 0])[j] - expected) < 1e-6, (word, mark)
 
 
