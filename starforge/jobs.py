@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.config import DEFAULT_CONFIG, StarConfig
-from starforge.plans import behaviour, history, lines, quality, reports, staging
+from starforge.plans import behaviour, history, lines, products, quality, reports, staging
 from starforge.plans.enrich import enrich_lines as _enrich_lines
 from starforge.plans.enrich import derive_lines, region_table
 from starforge.plans.star import build_star
@@ -28,6 +28,7 @@ from starforge.sources.landing_table import read_country_regions, read_invoice_l
 from starforge.sources.workbooks import workbook_file_headers, workbook_file_records
 from starforge.sources.workbooks import workbook_sheets as _workbook_sheets
 from starforge.streaming.incremental import refresh_until_current
+from starforge.streaming.upsert import upsert_until_current
 
 
 def landing(spark: SparkSession, source_dir: str, *, spread_small: bool = True) -> DataFrame:
@@ -435,6 +436,25 @@ def customer_country_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.customer_country_history(derive_lines(landing(spark, source_dir)), region_table(spark, regions(spark, source_dir)))
 
 
+def product_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master catalogue, stored beside the star's tables."""
+    star, target = published_star(spark, source_dir), default_warehouse(spark, source_dir)
+    warehouse.write_table(products.product_catalog(stage_lines(spark, source_dir), star), f"{target}/_product_catalog")
+    return spark.read.parquet(f"{target}/_product_catalog")
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.revenue_change_drivers(published_star(spark, source_dir))
+
+
+def unusual_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.unusual_lines(published_star(spark, source_dir))
+
+
+def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.weekly_demand_forecast(published_star(spark, source_dir))
+
+
 # ---- landed files -----------------------------------------------------------------------
 
 BINARY_FILES_SCHEMA = "path string, modificationTime timestamp_ntz, length bigint, content binary"
@@ -514,3 +534,11 @@ def incremental_star_refresh(spark: SparkSession, source_dir: str, warehouse_dir
     runs (resuming from the last committed run); returns the final manifest."""
     target = warehouse_dir or default_warehouse(spark, source_dir.rstrip("/") + "#incremental")
     return refresh_until_current(spark, landing(spark, source_dir), regions(spark, source_dir), target, runs, config)
+
+
+def upsert_sales_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                      config: StarConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The fact of a star in which a landing row that comes again replaces its earlier copy."""
+    target = warehouse_dir or default_warehouse(spark, source_dir.rstrip("/") + "#upserts")
+    upsert_until_current(spark, landing(spark, source_dir, spread_small=False), regions(spark, source_dir), target, config=config)
+    return warehouse.open_warehouse(spark, target)["fact_sales"]

@@ -48,12 +48,12 @@ def last_mark(spark: SparkSession, warehouse_dir: str) -> dt.datetime | None:
     return runs[-1]["to_mark"] if runs else None
 
 
-def _wallclock_literal(value: dt.datetime):
+def wallclock_literal(value: dt.datetime):
     """A zone-free timestamp literal (through text, so no session time zone applies)."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _mapping_source(regions: DataFrame, config: StarConfig) -> str:
+def mapping_source(regions: DataFrame, config: StarConfig) -> str:
     """What a refreshed star's manifest names as its source: the region mapping that it was built with."""
     row = regions.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("country", "region")).alias("h")).first()
     return f"incremental:{row['n']}|{row['h']}|{config.default_region}"
@@ -68,14 +68,14 @@ def refresh_star(spark: SparkSession, landing: DataFrame, regions: DataFrame | N
     mark = last_mark(spark, warehouse_dir)
     window = F.lit(True)
     if mark is not None:
-        window = window & (F.col("landed_at") > _wallclock_literal(mark))
+        window = window & (F.col("landed_at") > wallclock_literal(mark))
     if cutoff is not None:
-        window = window & (F.col("landed_at") <= _wallclock_literal(cutoff))
+        window = window & (F.col("landed_at") <= wallclock_literal(cutoff))
     batch = landing.where(window)
     stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("to_mark")).collect()[0]
     keep = [r["run_id"] for r in committed_runs(spark, warehouse_dir)]
     mapping = region_table(spark, regions, config)
-    source = _mapping_source(mapping, config)
+    source = mapping_source(mapping, config)
     if stats["n"] == 0 and (not keep or warehouse.manifest_source(spark, warehouse_dir) == source):
         return warehouse.read_manifest(spark, warehouse_dir)
 

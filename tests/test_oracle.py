@@ -4,7 +4,7 @@ import pytest
 from compare import diff, duckdb_rows, in_order
 
 from starforge import jobs
-from starforge.plans import behaviour_sql, star_sql
+from starforge.plans import behaviour_sql, products_sql, star_sql
 
 CASES = {
     "stage_lines": star_sql.STAGE_LINES_SQL,
@@ -64,6 +64,11 @@ CASES = {
     "cohort_retention": behaviour_sql.COHORT_RETENTION_SQL,
     "dim_customer_history": behaviour_sql.DIM_CUSTOMER_HISTORY_SQL,
     "customer_country_history": behaviour_sql.CUSTOMER_COUNTRY_HISTORY_SQL,
+    "product_catalog": products_sql.PRODUCT_CATALOG_SQL,
+    "revenue_change_drivers": products_sql.REVENUE_CHANGE_DRIVERS_SQL,
+    "unusual_lines": products_sql.UNUSUAL_LINES_SQL,
+    "weekly_demand_forecast": products_sql.WEEKLY_DEMAND_FORECAST_SQL,
+    "upsert_sales_star": products_sql.UPSERT_SALES_STAR_SQL,
 }
 
 ORDERED = {"cancellation_summary", "sales_by_region", "sales_by_day_part", "top_products", "top_customers",
