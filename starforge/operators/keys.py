@@ -82,13 +82,7 @@ def number_in_partition_order(ordered: DataFrame, key: str, *, label: str = "seq
         _POS: F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33),
     })
     tagged = materialize(tagged, label)
-    # One count per range partition: bounded by the partition count, not by the data.
-    counts = sorted((r[_PART], r["_n"]) for r in tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n")).collect())
-    offsets, total = [], 0
-    for part, rows in counts:
-        offsets.append((part, total))
-        total += int(rows)
-    offset_df = spark.createDataFrame(offsets, f"{_PART} int, {_OFF} long")
+    offset_df, total = _partition_offsets(tagged, F.count(F.lit(1)))
     numbered = (
         tagged.join(F.broadcast(offset_df), _PART, "inner")
         .withColumn(key, F.col(_OFF) + F.col(_POS) + F.lit(1))
@@ -97,6 +91,31 @@ def number_in_partition_order(ordered: DataFrame, key: str, *, label: str = "seq
     return Numbered(numbered, total)
 
 
+def _partition_offsets(tagged: DataFrame, size: Column) -> tuple[DataFrame, int]:
+    """What ``size`` adds up to in the partitions before each one, and in all of them.
+
+    One number per range partition reaches the driver: bounded by the partition count, not by the data.
+    """
+    sizes = sorted((r[_PART], r["_n"]) for r in tagged.groupBy(_PART).agg(size.alias("_n")).collect())
+    offsets, total = [], 0
+    for part, n in sizes:
+        offsets.append((part, total))
+        total += int(n)
+    return tagged.sparkSession.createDataFrame(offsets, f"{_PART} int, {_OFF} long"), total
+
+
+def total_before(df: DataFrame, order: Sequence[str], size: str, name: str, *, label: str = "totals") -> DataFrame:
+    """Add ``name``: the sum of ``size`` (whole numbers, not null) over all rows that come earlier in ``order``.
+
+    ``order`` must be unique. Sums run within range partitions, so no task holds the whole table.
+    """
+    tagged = materialize(range_sorted(df, order).withColumn(_PART, F.spark_partition_id()), label)
+    offsets, _ = _partition_offsets(tagged, F.sum(size))
+    earlier = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.withColumn(name, F.coalesce(F.sum(size).over(earlier), F.lit(0)))
+            .join(F.broadcast(offsets), _PART).withColumn(name, F.col(name) + F.col(_OFF)).drop(_PART, _OFF))
+
+
 def rank_small(df: DataFrame, order: Sequence[Column | str], key: str) -> DataFrame:
     """Add ``key`` = 1..N following ``order`` with one window; only for bounded inputs."""
     cols = [F.col(c) if isinstance(c, str) else c for c in order]

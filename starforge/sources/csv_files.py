@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A quoted field ("..." with "" for a quote), or an unquoted run without comma or line end, in which a
 # quote that does not come first, and a carriage return without a line feed, are ordinary text.
-_FIELD_TEXT = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]|\r(?!\n))*+)'
+_FIELD_TEXT = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)'
 RECORD_PATTERN = _FIELD_TEXT + r"(?:," + _FIELD_TEXT + r")*+"
 # A field inside one record: starts at the record start or after a comma.
 FIELD_PATTERN = r'(?<=^|,)(?:"(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'

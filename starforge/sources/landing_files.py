@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from starforge.config import NULL_TOKENS, SOURCE_COLUMNS
 from starforge.functions.parsing import null_if_token
-from starforge.operators.keys import sequence_rows
+from starforge.operators.keys import total_before
+from starforge.operators.lookup import lookup
 from starforge.session import materialize
 
 FILE_RECORDS_SCHEMA = (
@@ -27,6 +28,8 @@ FILE_RECORDS_SCHEMA = (
     "records array<struct<record_no: bigint, fields: array<string>>>"
 )
 LANDING_ROW_COLUMNS = ("path", "record_no", "src_seq", *SOURCE_COLUMNS)
+_FILE = "_file"
+_PLACE = "_place"
 
 
 def trim_name(c: Column) -> Column:
@@ -77,31 +80,27 @@ def landing_rows(file_records: DataFrame, tokens: Sequence[str] = NULL_TOKENS, *
                  with_sequence: bool = True) -> DataFrame:
     """Landing rows (path, record_no, src_seq, eight text fields) from the file-records layout.
 
-    Fails the job when a file lacks a required column. ``src_seq`` is 1..N over all rows by
-    path, then record_no. The decoded records are written once below the checkpoint folder
-    first, so numbering (which samples its input) does not decode the files a second time.
+    Fails the job when a file lacks a required column. ``src_seq`` is 1..N over all rows by path, then
+    record_no (files of equal path follow each other). A row's number is its place in its file plus the rows
+    of the files before, so the rows are written once, below the checkpoint folder, and never sorted.
     """
     names = trimmed_header(F.col("header"))
-    checked = file_records.where(_require_columns(F.col("header"), F.col("path")))
     if with_sequence:
-        checked = materialize(checked, "file_records")
-    positions = checked.select(
-        "path", "records", *[F.array_position(names, n).alias(f"_pos_{n}") for n in SOURCE_COLUMNS]
-    )
-    rows = positions.select(
-        "path", *[f"_pos_{n}" for n in SOURCE_COLUMNS], F.explode("records").alias("_r")
-    )
-    fields = F.col("_r.fields")
-    values = {
-        n: null_if_token(F.when(F.col(f"_pos_{n}") > 0, F.try_element_at(fields, F.col(f"_pos_{n}").cast("int"))),
-                         tokens)
-        for n in SOURCE_COLUMNS
-    }
-    flat = rows.select("path", F.col("_r.record_no").alias("record_no"), *[v.alias(n) for n, v in values.items()])
+        # Tagging files first also keeps the check of their columns from splitting the text a second time.
+        file_records = file_records.withColumn(_FILE, F.monotonically_increasing_id())
+    tag = [_FILE] if with_sequence else []
+    rows = (file_records.where(_require_columns(F.col("header"), F.col("path")))
+            .select("path", *tag, "records", *[F.array_position(names, n).cast("int").alias(f"_pos_{n}") for n in SOURCE_COLUMNS])
+            .select("path", *tag, *[f"_pos_{n}" for n in SOURCE_COLUMNS], F.posexplode("records").alias(_PLACE, "_r")))
+    values = [null_if_token(F.when(F.col(f"_pos_{n}") > 0, F.try_element_at("_r.fields", F.col(f"_pos_{n}"))), tokens).alias(n)
+              for n in SOURCE_COLUMNS]
     if not with_sequence:
-        return flat
-    numbered = sequence_rows(flat, ["path", "record_no"], "src_seq", label="landing_rows")
-    return numbered.df.select(*LANDING_ROW_COLUMNS)
+        return rows.select("path", "_r.record_no", *values)
+    written = materialize(rows.select("path", "_r.record_no", *values, _FILE, _PLACE), "landing_rows")
+    files = written.groupBy("path", _FILE).agg(F.count(F.lit(1)).alias("_rows"))
+    before = total_before(files, ["path", _FILE], "_rows", "_before", label="landed_files").select(_FILE, "_before")
+    return (lookup(written, before, _FILE, how="inner")
+            .withColumn("src_seq", F.col("_before") + F.col(_PLACE) + 1).select(*LANDING_ROW_COLUMNS))
 
 
 def column_profile(file_records: DataFrame, source: str, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:

@@ -180,13 +180,13 @@ def number_text(value: float) -> str:
 
 
 def _workbook_records(batches: Iterator[pa.RecordBatch], header_only: bool = False) -> Iterator[pa.RecordBatch]:
+    """One batch per workbook, so a task holds the rows of a single one at a time."""
     record_type = pa.struct([("record_no", pa.int64()), ("fields", pa.list_(pa.string()))])
     schema = pa.schema([("path", pa.string()), ("header", pa.list_(pa.string())),
                         ("records", pa.list_(record_type))])
     for batch in batches:
-        out = {"path": [], "header": [], "records": []}
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            book = Workbook(content)
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            book = Workbook(content.as_py())
             header, records = None, []
             if book.sheets and book.sheets[0][1]:
                 for i, (number, cells) in enumerate(book.rows(book.sheets[0][1])):
@@ -196,10 +196,7 @@ def _workbook_records(batches: Iterator[pa.RecordBatch], header_only: bool = Fal
                             break
                     else:
                         records.append({"record_no": number - 1, "fields": cells})
-            out["path"].append(path)
-            out["header"].append(header)
-            out["records"].append(records)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+            yield pa.RecordBatch.from_pydict({"path": [path.as_py()], "header": [header], "records": [records]}, schema=schema)
 
 
 def workbook_file_records(files: DataFrame) -> DataFrame:

@@ -111,3 +111,14 @@ def test_stray_quotes_carriage_returns_and_no_break_spaces(spark):
     row = csv_file_records(files).select(trimmed_header(F.col("header")).alias("header"), "records").first()
     assert row.header == ["a", "b"]
     assert [r.fields for r in row.records] == [['SIGN 7" OAK', "1"], ["one\rline", 'x, "y"'], ["z"]]
+
+
+def test_rows_are_numbered_through_files_of_any_length(spark):
+    """Made-up exports: a header alone, a long one, and one listed twice."""
+    head = ",".join(SOURCE_COLUMNS)
+    texts = [head, head + "\n1,a,,,,,,\n2,b,,,,,,", head + "".join(f"\n{i},x,,,,,," for i in range(3000))]
+    files = _files(spark, *[t.encode("latin-1") for t in texts])
+    files = files.unionByName(files.where("path LIKE '%f2.csv'"))
+    rows = load_landing_csv(files).orderBy("src_seq").collect()
+    assert [r.src_seq for r in rows] == list(range(1, 3005))
+    assert [r.InvoiceNo for r in rows] == ["1", "2", "1", "2", *map(str, range(3000))]

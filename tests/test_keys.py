@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starforge.operators.dedup import keep_last
-from starforge.operators.keys import rank_small, sequence_rows
+from starforge.operators.keys import rank_small, sequence_rows, total_before
 
 
 def test_sequence_follows_order_over_many_partitions(spark):
@@ -37,6 +37,14 @@ def test_sequence_matches_sorted_order(spark, codes):
     assert [(r.code, r.i) for r in rows] == sorted((c, i) for i, c in enumerate(codes))
 
 
+def test_totals_before_run_over_partitions(spark):
+    sizes = [(i * 37) % 11 for i in range(500)]
+    df = spark.createDataFrame([(i, n) for i, n in enumerate(sizes)], "i long, n long").repartition(5)
+    got = {r.i: r.before for r in total_before(df, ["i"], "n", "before").collect()}
+    assert got == {i: sum(sizes[:i]) for i in range(500)}
+    assert total_before(df.where("i < 0"), ["i"], "n", "before").count() == 0
+
+
 def test_rank_small(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "h int")
     assert [r.k for r in rank_small(df, ["h"], "k").orderBy("h").collect()] == [1, 2, 3]
