@@ -9,6 +9,8 @@ folder, so later joins read a small, fixed table with known size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,3 +83,17 @@ def dim_customer(enriched: DataFrame, regions: DataFrame, config: StarConfig = D
     once = regions.groupBy("country").agg(F.min("region").alias("region"))
     numbered = sequence_rows(with_region(last, once, config), ["customer_id"], "customer_key", label="dim_customer")
     return Numbered(numbered.df.select(*DIM_CUSTOMER_COLUMNS), numbered.rows)
+
+
+def deciding_lines(enriched: DataFrame) -> DataFrame:
+    """The part of the lines that the dimensions depend on, labelled by ``dimension``.
+
+    Dimensions built from the deciding lines of several sets of lines together equal those built from all their
+    lines, so a set needs to be read only once. They hold one row per date, minute, product and customer.
+    """
+    products = keep_last(enriched.where(F.col("stock_code").isNotNull()), ["stock_code"], ORDER_COLUMNS, ["description", *ORDER_COLUMNS])
+    customers = keep_last(enriched, ["customer_id"], ORDER_COLUMNS, ["customer_type", "country", *ORDER_COLUMNS])
+    parts = {"dim_date": enriched.select("sale_date").distinct(), "dim_time": enriched.select("hour", "minute").distinct(),
+             "dim_product": products, "dim_customer": customers}
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [part.withColumn("dimension", F.lit(name)) for name, part in parts.items()])

@@ -42,12 +42,23 @@ _BARRIER = "_barrier"
 def build_star(landing: DataFrame, regions: DataFrame | None = None, config: StarConfig = DEFAULT_CONFIG) -> Star:
     """Stage and enrich the landing lines, then build four dimensions and the fact.
 
+    The builders read the numbered lines with column pruning; a line's number is its fact key.
+    """
+    numbered, line_counts = numbered_lines(landing, config)
+    star = build_star_from_enriched(numbered.df, region_table(landing.sparkSession, regions, config), config,
+                                    line_key=LINE_KEY, lines=numbered.rows)
+    star.line_counts = line_counts
+    return star
+
+
+def numbered_lines(landing: DataFrame, config: StarConfig = DEFAULT_CONFIG) -> tuple[Numbered, dict[str, int]]:
+    """The dated lines without regions, numbered in source order (``LINE_KEY``), and the counters of all lines.
+
     The raw landing rows are range-partitioned on (src_file, src_line, a tie-break taken at
     the scan), so sampling the range bounds reads only raw key columns. Each range partition
     is then parsed once and sorted, undated lines are dropped, and the remaining lines
-    are numbered in that order while they are written below the checkpoint folder: the
-    number is the fact key, so the fact needs no second shuffle or write. The five builders
-    read that copy with column pruning. The run's line counters are observed on the way.
+    are numbered in that order while they are written below the checkpoint folder, so a fact
+    keyed by that number needs no second shuffle or write. The counters are observed on the way.
     """
     order = ["src_file", "src_line", _TIE]
     ranged = landing.withColumn(_TIE, F.monotonically_increasing_id()).repartitionByRange(
@@ -69,27 +80,28 @@ def build_star(landing: DataFrame, regions: DataFrame | None = None, config: Sta
     )
     kept = counted.where(dated & (F.col(_BARRIER) >= 0)).drop(_BARRIER, _TIE, "_id_missing")
     numbered = number_in_partition_order(kept, LINE_KEY, label="enriched_lines")
-    line_counts = {k: int(v) for k, v in obs.get.items()}
-    star = build_star_from_enriched(numbered.df, region_table(landing.sparkSession, regions, config), config,
-                                    line_key=LINE_KEY, lines=numbered.rows)
-    star.line_counts = line_counts
-    return star
+    return numbered, {k: int(v) for k, v in obs.get.items()}
 
 
 def build_star_from_enriched(enriched: DataFrame, regions: DataFrame, config: StarConfig = DEFAULT_CONFIG, *,
-                             line_key: str | None = None, lines: int | None = None) -> Star:
+                             line_key: str | None = None, lines: int | None = None,
+                             deciding: DataFrame | None = None) -> Star:
     """The four dimensions and the fact from already enriched lines and the country -> region table.
 
     ``line_key`` names a column already holding each line's 1..N position in source order
-    (with ``lines`` its count); without it the fact is numbered here.
+    (with ``lines`` its count); without it the fact is numbered here. ``deciding`` holds the
+    ``dimensions.deciding_lines`` of these lines if they are known already.
     """
+    def of(name: str) -> DataFrame:
+        return enriched if deciding is None else deciding.where(F.col("dimension") == name)
+
     # The four dimensions are independent Spark jobs; submitting them from parallel threads
     # lets the scheduler overlap their stages.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        d_date = pool.submit(dimensions.dim_date, enriched)
-        d_time = pool.submit(dimensions.dim_time, enriched, config)
-        d_product = pool.submit(dimensions.dim_product, enriched, config)
-        d_customer = pool.submit(dimensions.dim_customer, enriched, regions, config)
+        d_date = pool.submit(dimensions.dim_date, of("dim_date"))
+        d_time = pool.submit(dimensions.dim_time, of("dim_time"), config)
+        d_product = pool.submit(dimensions.dim_product, of("dim_product"), config)
+        d_customer = pool.submit(dimensions.dim_customer, of("dim_customer"), regions, config)
         d_date, d_time, d_product, d_customer = (f.result() for f in (d_date, d_time, d_product, d_customer))
     fact = fact_sales(enriched, d_date, d_time, d_product, d_customer, line_key=line_key, lines=lines)
     return Star(d_date, d_time, d_product, d_customer, fact)

@@ -7,7 +7,7 @@ import golden
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.config import STAR_TABLES
+from starforge.config import DEFAULT_CONFIG, STAR_TABLES
 from starforge.plans import quality
 from starforge.plans.star import build_star
 from starforge.plans.tables import StarTables
@@ -80,8 +80,7 @@ def test_incremental_runs_with_a_stop_equal_a_full_build(spark, scratch, edge_li
     assert [r.lines for r in incremental.committed_runs(spark, inc)] == [6]
     # A run that stopped after writing its lines but before committing leaves no trace.
     stale = edge_lines.where(F.col("landed_at") > F.lit("2011-01-04 12:00:00").cast("timestamp_ntz"))
-    from starforge.plans.enrich import enrich_lines
-    enrich_lines(stale).write.parquet(inc + "/_lines/run_id=stopped")
+    incremental.store_lines(stale, inc, "stopped", DEFAULT_CONFIG)
     incremental.refresh_star(spark, edge_lines, None, inc)
     assert _tables(spark, inc) == _tables(spark, full)
     before = _tables(spark, inc)
@@ -96,6 +95,23 @@ def test_incremental_runs_with_a_stop_equal_a_full_build(spark, scratch, edge_li
     assert len(incremental.committed_runs(spark, inc)) == 2
 
 
+def test_late_files_shift_the_keys_of_stored_lines(spark, scratch):
+    """Made-up files that arrive out of order, one of them in three parts; a hot product and customer."""
+    rows = []
+    for f in range(9):
+        for line in range(1, 41):
+            day = (f * 5) % 9 if f != 4 else line % 3 * 4
+            rows.append((f"landing/f{f}.csv", line, dt.datetime(2023, 1, 1 + day), f"{f}-{line}", f"P{line % 7 if line % 3 else 0}", f"text {f} {line}",
+                         "2", f"1/{1 + (f + line) % 28}/2023 {line % 24}:00" if line % 10 else "no date", "1.50", str(100 + line % 4 * f), f"Country {f}"))
+    lines = spark.createDataFrame(rows, "src_file string, src_line long, landed_at timestamp_ntz, InvoiceNo string, StockCode string, "
+                                        "Description string, Quantity string, InvoiceDate string, UnitPrice string, CustomerID string, Country string")
+    for day in (2, 5, None):
+        incremental.refresh_star(spark, lines, None, scratch + "/shifted", day and dt.datetime(2023, 1, day))
+    publish_tables(build_star(lines).tables(), scratch + "/rebuilt")
+    assert _tables(spark, scratch + "/shifted") == _tables(spark, scratch + "/rebuilt")
+    assert len(incremental.committed_runs(spark, scratch + "/shifted")) == 3
+
+
 def test_daily_sales_stream_survives_restarts(spark, scratch, edge_lines):
     landing = scratch + "/landing"
     table, checkpoint = scratch + "/daily", scratch + "/ckpt"
