@@ -1,10 +1,11 @@
 """Removal of passages that occur earlier in the corpus, within a document or in another one.
 
 Every string of LENGTH bytes is looked up, without writing them all: each is filed under its anchor, the
-8-byte pair in it with the least hash. Neighbouring strings mostly share their anchor, so a document falls
-into pieces of some 40 strings, and equal strings always lie under equal anchors. Pieces that are equal as
-a whole need no closer look. Only where different pieces share an anchor do their texts come together, and
-their suffixes are sorted (see ``suffix_sort``), which puts equal strings side by side.
+8-byte pair in it with the least hash, and the text on the longer side of it. Neighbouring strings mostly
+share both, so a document falls into pieces of some 30 strings, and equal strings always lie under equal
+anchors. A few common words don't bring different passages together, however many documents use them.
+Pieces that are equal as a whole need no closer look. Only where different pieces share an anchor do their
+texts come together, and their suffixes are sorted (see ``suffix_sort``), which puts equal strings side by side.
 
 An anchor with very many pieces is dealt to several tasks. What is then first within its task is compared
 once more with the firsts of the other tasks.
@@ -24,6 +25,8 @@ from starforge.llm.suffix_sort import Suffixes
 
 LENGTH = 100
 ANCHOR = 16
+# Every string holds this many bytes before its anchor, or as many after it.
+BESIDE = (LENGTH - ANCHOR) // 2
 # Long texts are cut into overlapping segments of this size, short ones handled together.
 SEGMENT_BYTES = 1_000_000
 # Text whose suffixes are sorted at once; its hashes should fit in a processor's cache.
@@ -60,6 +63,14 @@ def _anchors(data: np.ndarray | bytes, strings: int) -> tuple[np.ndarray, np.nda
     return (least[:strings] & low).astype(np.int64), hashes
 
 
+def _keys(hashes: np.ndarray, at: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """A hash of the anchors at ``at`` with the BESIDE bytes before (where ``before``) or after them."""
+    keys, step = hashes[at] + before, np.where(before, -1, 1)
+    for far in (BESIDE // 3, BESIDE * 2 // 3, BESIDE):
+        keys = (keys ^ (keys >> np.uint64(31))) * MIX[1] + hashes[at + step * far]
+    return (keys ^ (keys >> np.uint64(29))) * MIX[2]
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pieces of documents; those known to be repeated here, joined into runs, have no digest."""
     from xxhash import xxh3_64_intdigest
@@ -77,7 +88,8 @@ def _pieces(batches: Iterator[pa.RecordBatch], hot: np.ndarray) -> Iterator[pa.R
             inside = np.ones(strings + LENGTH, bool)
             inside[(bounds[:, None] - np.arange(1, LENGTH)).ravel()] = False
             inside = inside[:strings]
-            edge = np.r_[True, (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1]), True]
+            before = anchors - np.arange(strings) >= BESIDE
+            edge = np.r_[True, (anchors[1:] != anchors[:-1]) | (before[1:] != before[:-1]) | (inside[1:] != inside[:-1]), True]
             edges = np.flatnonzero(edge)
             begin, end = edges[:-1], edges[1:]
             begin, end = begin[inside[begin]], end[inside[begin]]
@@ -91,7 +103,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], hot: np.ndarray) -> Iterator[pa.R
             last = np.r_[heads[1:], len(begin)] - 1
             begin, end, digests, repeated, segment = begin[heads], end[last], digests[heads], repeated[heads], segment[heads]
             at = anchors[begin]
-            groups = hashes[at] & ~np.uint64(1)
+            groups = _keys(hashes, at, before[begin]) & ~np.uint64(1)
             if len(hot):
                 split = np.isin(groups, hot)
                 groups[split] = ((groups[split] ^ (digests[split] % np.uint64(HOT_PARTS))) * MIX[0]) | np.uint64(1)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starforge.llm import repeats, suffix_sort
@@ -75,3 +76,13 @@ def test_repeated_rows_and_nulls(spark):
     assert found[1, 245] == plain_spans([(1, long)], 100)[0][1]
     assert found[2, 248] == plain_spans([(1, long), (2, long + "end")], 100)[1][1]
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_common_phrase_brings_no_passages_together():
+    """Only passages that agree on more than the phrase need to be compared."""
+    random.seed(3)
+    around = ["".join(random.choices("abcdefgh ", k=200)) for _ in range(400)]
+    texts = [a + " thank you for your kind order " + b for a, b in zip(around[::2], around[1::2])]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(200)), "version": [0] * 200, "text": texts})
+    anchors = [a for b in repeats._pieces(iter([batch]), np.zeros(0, np.uint64)) for a in b.column("anchor").to_pylist()]
+    assert len(anchors) > 200 and len(set(anchors)) == len(anchors)
