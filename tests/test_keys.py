@@ -3,6 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starforge.operators import keys
 from starforge.operators.dedup import keep_last
 from starforge.operators.keys import rank_small, sequence_rows, total_before
 
@@ -85,3 +86,9 @@ def test_fact_keys_follow_source_order_across_files_and_partitions(spark):
     expected = sorted((r[0], r[1], r[3]) for r in rows)
     assert [r.sale_key for r in fact] == list(range(1, len(rows) + 1))
     assert [r.invoice_no for r in fact] == [e[2] for e in expected]
+
+
+def test_range_partitions_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    spark.range(1000).write.parquet(str(tmp_path / "rows"))
+    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 10)
+    assert keys.range_partitions(spark.read.parquet(str(tmp_path / "rows"))) == 100
