@@ -71,7 +71,7 @@ def store_lines(batch: DataFrame, warehouse_dir: str, run_id: str, config: StarC
     files = lines.groupBy("src_file").agg((F.min(LINE_KEY) - 1).alias("ahead"), F.count(F.lit(1)).alias("lines"))
     with ThreadPoolExecutor(max_workers=3) as pool:
         writes = [pool.submit(df.write.parquet, f"{warehouse_dir}/{name}/run_id={run_id}")
-                  for name, df in (("_lines", lines), ("_deciding", deciding_lines(lines)), ("_files", files))]
+                  for name, df in (("_lines", lines), ("_deciding", deciding_lines(lines, LINE_KEY)), ("_files", files))]
         for write in writes:
             write.result()
 
