@@ -110,3 +110,14 @@ def test_history_keeps_earlier_runs(spark, data_dir, scratch):
     after = spark.read.schema(jobs.HISTORY_SCHEMA).parquet(f"{target}/_validation_history").toPandas()
     order = ["run_date", "stage", "metric"]
     assert after[rows.columns].sort_values(order).astype(str).values.tolist() == rows.sort_values(order).astype(str).values.tolist()
+
+
+def test_pairs_are_dealt_out_by_their_number(spark, monkeypatch):
+    """Small invoices can hold many pairs, so their size in bytes must not decide how many tasks add them up."""
+    fact = [line(100 * i + p, 1, 1, p + i % 3, 2, invoice=f"b{i}") for i in range(20) for p in range(1, 21)]
+    expected = sorted(map(tuple, behaviour.products_bought_together(star_of(spark, fact)).collect()))
+    monkeypatch.setattr(behaviour, "PAIRS_PER_TASK", 100)
+    found = behaviour.products_bought_together(star_of(spark, fact))
+    assert expected and sorted(map(tuple, found.collect())) == expected
+    # 20 invoices of 190 pairs each.
+    assert "38), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
