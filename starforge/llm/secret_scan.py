@@ -40,6 +40,7 @@ KEY_BODY = (r"[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE K
             r"(?:(?:\s*?[\r\n]|\\+[nr])\s*+[A-Za-z0-9+/=]++)?")
 RULES = (*BASE_RULES, Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_BODY))
 MASK = "[secret]"
+SLICE = 256
 SCAN_SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
 
 
@@ -78,6 +79,12 @@ class Scanner:
             at = max(at, end)
         return "".join([*out, text[at:]])
 
+    def masked_batch(self, batch: pa.Array, mask: str = MASK) -> pa.Array:
+        """``masked`` for a batch of thousands of texts, of which only a few at a time become Python strings."""
+        parts = [pa.array([None if t is None else self.masked(t, mask) for t in batch.slice(at, SLICE).to_pylist()], pa.string())
+                 for at in range(0, len(batch), SLICE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
 
 @cache
 def _scanner(rules: tuple[Rule, ...]) -> Scanner:
@@ -118,6 +125,6 @@ def mask_secrets(text: Column, rules: Sequence[Rule] = RULES) -> Column:
     def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _scanner(rules)
         for batch in batches:
-            yield pa.array([None if t is None else scanner.masked(t) for t in batch.to_pylist()], pa.string())
+            yield scanner.masked_batch(batch)
 
     return masked(text)
