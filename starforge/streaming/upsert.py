@@ -43,6 +43,28 @@ def stored_runs(spark: SparkSession, warehouse_dir: str) -> list[str]:
     return runs
 
 
+def parsed_rows(batch: DataFrame, config: StarConfig) -> DataFrame:
+    """The parsed landing rows, undated ones included, each with a digest of its values."""
+    rows = derive_all_lines(spread(batch, *ROW), config, keep=("landed_at",)).drop("_id_missing")
+    return rows.withColumn("digest", F.xxhash64(*[c for c in rows.columns if c not in VERSION]))
+
+
+def new_rows(batch: DataFrame, stored: DataFrame | None, config: StarConfig) -> DataFrame:
+    """The parsed rows of ``batch`` that are not among the ``stored`` versions.
+
+    A version includes its time of arrival, so only rows from the time that both cover are compared with each other.
+    """
+    if stored is None:
+        return parsed_rows(batch, config)
+    ends = [F.min("landed_at").alias("first"), F.max("landed_at").alias("last")]
+    here, there = batch.agg(*ends).first(), stored.agg(*ends).first()
+    if None in (*here, *there) or here["first"] > there["last"] or there["first"] > here["last"]:
+        return parsed_rows(batch, config)
+    common = F.col("landed_at").between(wallclock_literal(max(here["first"], there["first"])), wallclock_literal(min(here["last"], there["last"])))
+    compared = parsed_rows(batch.where(common), config).join(stored.where(common), list(VERSION), "left_anti")
+    return parsed_rows(batch.where(~F.coalesce(common, F.lit(False))), config).unionByName(compared)
+
+
 def latest_rows(lines: DataFrame) -> DataFrame:
     """The copy of each landing row that landed last, in source order, without those it leaves undated.
 
@@ -58,11 +80,8 @@ def upsert_star(spark: SparkSession, batch: DataFrame, regions: DataFrame | None
     """Bring the rows of ``batch`` into the published star; returns its manifest."""
     runs, run_id = stored_runs(spark, warehouse_dir), uuid.uuid4().hex
     folder = f"{warehouse_dir}/_lines"
-    rows = derive_all_lines(spread(batch, *ROW), config, keep=("landed_at",)).drop("_id_missing")
-    rows = rows.withColumn("digest", F.xxhash64(*[c for c in rows.columns if c not in VERSION]))
-    if runs:
-        rows = rows.join(spark.read.parquet(*[f"{folder}/{run}" for run in runs]).select(*VERSION), list(VERSION), "left_anti")
-    brought = warehouse.write_table(rows, f"{folder}/{run_id}")
+    stored = spark.read.parquet(*[f"{folder}/{run}" for run in runs]).select(*VERSION) if runs else None
+    brought = warehouse.write_table(new_rows(batch, stored, config), f"{folder}/{run_id}")
     mapping = region_table(spark, regions, config)
     built_with = mapping_source(mapping, config)
     if runs and not brought:

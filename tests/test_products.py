@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from small_star import line, star_of
 
-from starforge.config import STAR_TABLES
+from starforge.config import DEFAULT_CONFIG, STAR_TABLES
 from starforge.plans import products
 from starforge.plans.star import build_star
 from starforge.plans.staging import LANDING_SCHEMA
@@ -123,3 +123,18 @@ def test_a_stopped_upsert_can_be_started_again(spark, scratch, monkeypatch):
     upsert.upsert_star(spark, more, regions, target)
     assert stored(spark, target)["dim_customer"][0][-1] == "Mainland"
     assert set(stored(spark, target)) == set(STAR_TABLES)
+
+
+def test_only_rows_from_the_common_time_are_compared(spark, scratch):
+    date = "2023-01-05 10:00:00"
+    rows = [("a", n, day, str(n), date) for day in (1, 2, 3) for n in range(day * 10, day * 10 + 4)]
+    earlier, later = landed(spark, *rows[:8]), landed(spark, *rows[4:])
+    upsert.parsed_rows(earlier, DEFAULT_CONFIG).write.parquet(scratch + "/stored")
+    stored_rows = spark.read.parquet(scratch + "/stored").select(*upsert.VERSION)
+    found = upsert.new_rows(later, stored_rows, DEFAULT_CONFIG)
+    assert sorted(r.src_line for r in found.collect()) == [30, 31, 32, 33]
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LeftAnti" in line]
+    assert len(joins) == 1
+    # Both sides of the comparison read the second day only.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("<= 2023-02-02 00:00:00") >= 2
+    assert upsert.new_rows(landed(spark, *rows[8:]), stored_rows, DEFAULT_CONFIG).count() == 4
